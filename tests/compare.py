@@ -14,7 +14,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return float(f"{v:.{digits}g}") if v else 0.0
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None
@@ -30,11 +30,11 @@ def _norm(v, digits: int):
     return v
 
 
-def spark_rows(df, digits: int = 6) -> list[tuple]:
+def spark_rows(df, digits: int = 9) -> list[tuple]:
     return [tuple(_norm(x, digits) for x in r) for r in df.collect()]
 
 
-def duck_rows(con, sql: str, digits: int = 6) -> list[tuple]:
+def duck_rows(con, sql: str, digits: int = 9) -> list[tuple]:
     return [tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
 
 
@@ -50,5 +50,5 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert x == y, f"{x} != {y}"
 
 
-def assert_matches_sql(df, con, sql: str, digits: int = 6) -> None:
+def assert_matches_sql(df, con, sql: str, digits: int = 9) -> None:
     assert_same_rows(spark_rows(df, digits), duck_rows(con, sql, digits))
