@@ -163,6 +163,17 @@ SELLER_CATALOG_SIZE_SQL = """
   FROM p JOIN s USING (product_id) GROUP BY 1
 """
 
+SELLER_ACTIVITY_PROFILE_SQL = """
+  SELECT seller_id, count(DISTINCT product_id) AS products, count(*) AS events,
+         count(*) FILTER (WHERE action_type = 'VUES') AS views,
+         count(*) FILTER (WHERE action_type = 'AIME') AS likes,
+         count(*) FILTER (WHERE action_type = 'ACHAT') AS purchases,
+         count(DISTINCT user_id) FILTER (WHERE action_type = 'ACHAT') AS buyers,
+         sum(price) FILTER (WHERE action_type = 'ACHAT') AS revenue,
+         min(timestamp) AS first_seen, max(timestamp) AS last_seen
+  FROM market_events WHERE seller_id IS NOT NULL GROUP BY seller_id
+"""
+
 
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, True))
@@ -317,10 +328,22 @@ def seller_catalog_size(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").alias("events"))
 
 
+def seller_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per seller: products offered, activity by action, buyers, purchase value and span."""
+    ev = market_events(spark, folder).where(F.col("seller_id").isNotNull())
+    a = F.col("action_type")
+    return ev.groupBy("seller_id").agg(
+        F.countDistinct("product_id").alias("products"), F.count("*").alias("events"), *_action_counts(),
+        F.countDistinct(F.when(a == PURCHASE, F.col("user_id"))).alias("buyers"),
+        F.sum(F.when(a == PURCHASE, F.col("price"))).alias("revenue"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
 __all__ = [
     "window_action_counts", "tumbling_action_counts", "window_distinct_users", "purchase_events",
     "hourly_category_activity", "daily_active_users", "city_activity_counts", "category_revenue",
     "top_viewed_products", "top_sellers_by_purchases", "hourly_top_products", "conversion_by_category",
     "user_product_funnel", "user_activity_profile", "product_activity_profile", "seller_catalog_size",
+    "seller_activity_profile",
     "floor_time",
 ]

@@ -78,7 +78,7 @@ def ingest_event_files(spark: SparkSession, files: DataFrame, target: str) -> st
     parsed = parsed.checkpoint(eager=True)
     if parsed.isEmpty():
         return None
-    rows = jf._typed_rows(parsed.where(F.col("parsed.reason").isNull()))
+    rows = jf.typed_rows(parsed.where(F.col("parsed.reason").isNull()))
     rows.write.mode("overwrite").parquet(f"{target}/events/run_id={run_id}")
     (parsed.where(F.col("parsed.reason").isNotNull())
      .select("file_path", "file_mtime", "file_size", F.col("parsed.reason").alias("reason"))

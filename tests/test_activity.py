@@ -25,6 +25,7 @@ CASES = [
     (q.user_activity_profile, q.USER_ACTIVITY_PROFILE_SQL),
     (q.product_activity_profile, q.PRODUCT_ACTIVITY_PROFILE_SQL),
     (q.seller_catalog_size, q.SELLER_CATALOG_SIZE_SQL),
+    (q.seller_activity_profile, q.SELLER_ACTIVITY_PROFILE_SQL),
 ]
 
 
