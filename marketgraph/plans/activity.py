@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import (
-    LIKE, LOG_FIELDS, PURCHASE, VIEW, floor_time, is_interaction, utc_day, utc_hour,
+    LIKE, LOG_FIELDS, PURCHASE, VIEW, is_interaction, utc_day, utc_hour,
 )
 from marketgraph.operators import windows as w
 from marketgraph.operators.ranking import top_k, top_k_per_group
@@ -345,5 +345,4 @@ __all__ = [
     "top_viewed_products", "top_sellers_by_purchases", "hourly_top_products", "conversion_by_category",
     "user_product_funnel", "user_activity_profile", "product_activity_profile", "seller_catalog_size",
     "seller_activity_profile",
-    "floor_time",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.events import EVENT_SCHEMA
 from marketgraph.session import work_dir
-from marketgraph.sources.graph_csv import SnapshotStore, read_csv, write_csv
+from marketgraph.sources.graph_csv import read_csv, write_csv
 from marketgraph.streaming.jobs import ActivityCounts, GraphSnapshots, run_to_completion
 
 UTC = dt.timezone.utc
