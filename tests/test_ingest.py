@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marketgraph.plans import ingest
 from marketgraph.session import work_dir
 from marketgraph.sources import json_files as jf
@@ -74,11 +76,16 @@ def test_scan_keeps_single_objects_only(spark):
     assert "lines.json" not in paths and "pretty.json" in paths and "ok.json" in paths
 
 
-def test_every_file_is_loaded_or_quarantined(spark, small_dir):
-    files = ingest.event_files(spark, small_dir)
-    loaded = ingest.event_file_ingest(spark, small_dir).select("file_path").distinct().count()
-    rejected = ingest.event_file_quarantine(spark, small_dir).count()
-    assert loaded + rejected == files.count()
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_every_file_is_loaded_or_quarantined(spark, request, which):
+    folder = request.getfixturevalue(which)
+    files = ingest.event_files(spark, folder)
+    loaded = ingest.event_file_ingest(spark, folder).select("file_path").distinct()
+    rejected = ingest.event_file_quarantine(spark, folder).select("file_path")
+    assert loaded.count() + rejected.count() == files.count()
+    assert loaded.join(rejected, "file_path").count() == 0
+    single = ingest.scan_json_events(spark, folder).select("file_path").distinct()
+    assert single.join(loaded, "file_path", "left_anti").count() == 0
 
 
 def test_landing_file_stats_matches_sql(spark, small_dir):
