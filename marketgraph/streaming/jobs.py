@@ -266,16 +266,26 @@ class EventDedup:
             return w.start()
 
 
-def run_to_completion(spark: SparkSession, *queries: StreamingQuery) -> None:
-    """Wait until every query has finished; the first failure stops all of them and is raised."""
+def run_to_completion(spark: SparkSession, *queries: StreamingQuery, poll_s: int = 5) -> None:
+    """Wait until every query has finished; the first failure stops all of them and is raised.
+
+    Only the given queries are judged: termination of other queries of the
+    session wakes the wait but does not stop these.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while True:
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+            if not any(q.isActive for q in queries):
+                return
+            spark.streams.resetTerminated()
+            try:
+                spark.streams.awaitAnyTermination(poll_s)
+            except Exception:
+                pass
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+        spark.streams.resetTerminated()

@@ -152,3 +152,53 @@ def test_csv_round_trip_keeps_hostile_values(spark):
     back = {r["id"]: r["label"] for r in read_csv(spark, path, "id string, type string, label string").collect()}
     expected = {r[0]: (None if r[2] == "" else r[2]) for r in rows}
     assert back == expected
+
+
+def test_one_failing_query_stops_the_other(spark):
+    root, landing = _stage(spark, [[_event(5, "a")], [_event(9, "a")]])
+
+    def explode(df, batch_id):
+        raise ValueError("made-up failure for the test")
+
+    bad = (_stream(spark, landing).writeStream.foreachBatch(explode)
+           .option("checkpointLocation", f"{root}/ckpt-bad").trigger(processingTime="1 second").start())
+    good = (_stream(spark, landing).writeStream.format("noop")
+            .option("checkpointLocation", f"{root}/ckpt-good").trigger(processingTime="1 second").start())
+    with pytest.raises(Exception):
+        run_to_completion(spark, bad, good)
+    assert not good.isActive and not bad.isActive
+
+
+def test_json_file_stream_reads_each_file_once_across_restarts(spark):
+    from marketgraph.streaming.jobs import read_event_files
+
+    root = work_dir(spark, "json-stream")
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    # Landed files made up for the test: a valid object, an array of objects and a broken line.
+    bodies = ['{"user_id": "u1", "price": 2.5, "timestamp": "2026-03-02T10:00:00+02:00"}',
+              '[{"user_id": "u2"}, {"user_id": "u3", "extra": 1}]',
+              '{"user_id": "u4"}\n{"user_id": \n']
+    for i, body in enumerate(bodies):
+        path = os.path.join(inbox, f"event_{i}.json")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+
+    def run():
+        q = (read_event_files(spark, inbox, max_files=2).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        run_to_completion(spark, q)
+        return q
+
+    q = run()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 2
+    rows = spark.read.parquet(out)
+    assert rows.count() == 5
+    assert sorted(r[0] for r in rows.where("user_id is not null").select("user_id").collect()) == \
+        ["u1", "u2", "u3", "u4"]
+    first = rows.where("user_id = 'u1'").first()
+    assert first["price"] == 2.5 and first["timestamp"].astimezone(UTC) == dt.datetime(2026, 3, 2, 8, tzinfo=UTC)
+    run()
+    assert spark.read.parquet(out).count() == 5
