@@ -128,6 +128,12 @@ class ActivityCounts:
 
         return current_window_counts(self.changelog(spark)).drop("run_id")
 
+    def register(self, spark: SparkSession, name: str = "action_counts") -> DataFrame:
+        """Expose the counts table as a temporary view ``name`` for SQL users."""
+        table = self.current(spark)
+        table.createOrReplaceTempView(name)
+        return table
+
 
 class GraphSnapshots:
     """Publishes the property graph of every non-empty micro-batch as a committed CSV snapshot.

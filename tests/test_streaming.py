@@ -80,6 +80,8 @@ def test_watermark_lags_one_batch_and_judges_each_window(spark, no_idle_batches)
     current = {(_secs(r["window_start"]), r["action_type"]): r["event_count"]
                for r in job.current(spark).collect()}
     assert current[(0, "a")] == 3 and len(current) == 10
+    job.register(spark)
+    assert spark.sql("SELECT sum(event_count) FROM action_counts").first()[0] == sum(current.values())
 
 
 def test_restart_neither_loses_nor_double_counts(spark, no_idle_batches):
