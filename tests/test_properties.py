@@ -60,3 +60,16 @@ def test_valid_edges_is_the_identity_on_one_batch(spark, small_dir):
     links = g.graph_edges(events).withColumn("batch_id", F.lit(0))
     assert g.valid_edges(nodes, links).count() == links.count()
     assert g.dangling_edges(nodes, links).count() == 0
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, odd_dir):
+    from marketgraph.operators.sequences import label_runs, sessions
+    from marketgraph.operators.dedup import first_arrivals
+    from marketgraph.sources.tables import market_events
+    from tests.compare import assert_same_rows, spark_rows
+
+    events = market_events(spark, odd_dir)
+    shuffled = events.repartition(7, "source_file").sortWithinPartitions("price")
+    for op in (g.graph_vertices, sessions, first_arrivals,
+               lambda df: label_runs(df, "user_id", "timestamp", "user_city")):
+        assert_same_rows(spark_rows(op(events)), spark_rows(op(shuffled)))
