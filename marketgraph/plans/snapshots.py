@@ -77,6 +77,15 @@ COUNT_LOG_AUDIT_SQL = """
   FROM r JOIN d USING (run_id, batch_id) JOIN a USING (run_id, batch_id)
 """
 
+SNAPSHOT_VERTEX_CHURN_SQL = """
+  WITH c AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev FROM snapshot_commits),
+       v AS (SELECT DISTINCT batch_id, id, type, label FROM graph_nodes)
+  SELECT c.batch_id, c.prev AS prev_batch_id, n.id, o.type AS old_type, o.label AS old_label,
+         n.type AS new_type, n.label AS new_label
+  FROM c JOIN v n ON n.batch_id = c.batch_id JOIN v o ON o.batch_id = c.prev AND o.id = n.id
+  WHERE o.type IS DISTINCT FROM n.type OR o.label IS DISTINCT FROM n.label
+"""
+
 
 def current_batch(commits: DataFrame) -> DataFrame:
     """One row (or none) holding the newest committed batch id."""
@@ -135,6 +144,24 @@ def snapshot_diff(nodes: DataFrame, links: DataFrame, commits: DataFrame) -> Dat
                         ("vertices_added", "vertices_removed", "edges_added", "edges_removed")])
 
 
+def vertex_churn(nodes: DataFrame, commits: DataFrame) -> DataFrame:
+    """Vertices whose type or label differ between a committed snapshot and the previous one.
+
+    One row per (batch, id, old row, new row) pair that differs; an id kept
+    with the same type and label gives no row, nor does an added or removed id.
+    """
+    seq = committed_sequence(commits).where(F.col("prev_batch_id").isNotNull())
+    rows = nodes.select("batch_id", "id", "type", "label").distinct()
+    new = rows.join(seq, "batch_id").select("batch_id", "prev_batch_id", "id", F.col("type").alias("new_type"),
+                                            F.col("label").alias("new_label"))
+    old = rows.select(F.col("batch_id").alias("prev_batch_id"), "id", F.col("type").alias("old_type"),
+                      F.col("label").alias("old_label"))
+    j = new.join(old, ["prev_batch_id", "id"])
+    changed = ~F.col("old_type").eqNullSafe(F.col("new_type")) | ~F.col("old_label").eqNullSafe(F.col("new_label"))
+    return j.where(changed).select("batch_id", "prev_batch_id", "id", "old_type", "old_label", "new_type",
+                                   "new_label")
+
+
 def snapshot_integrity(nodes: DataFrame, links: DataFrame, commits: DataFrame) -> DataFrame:
     """Per batch: committed or not, rows per table, distinct vertices, repeated node rows, status."""
     nb = F.lit(None).cast("bigint")
@@ -202,6 +229,11 @@ def graph_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_diff(graph_nodes(spark, folder), graph_links(spark, folder), snapshot_commits(spark, folder))
 
 
+def snapshot_vertex_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices relabelled or retyped between consecutive committed snapshots."""
+    return vertex_churn(graph_nodes(spark, folder), snapshot_commits(spark, folder))
+
+
 def snapshot_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Health of every snapshot batch."""
     return snapshot_integrity(graph_nodes(spark, folder), graph_links(spark, folder),

@@ -18,6 +18,7 @@ CASES = [
     (s.snapshot_integrity_report, s.SNAPSHOT_INTEGRITY_REPORT_SQL),
     (s.stream_counts_table, s.STREAM_COUNTS_TABLE_SQL),
     (s.count_log_audit, s.COUNT_LOG_AUDIT_SQL),
+    (s.snapshot_vertex_churn, s.SNAPSHOT_VERTEX_CHURN_SQL),
 ]
 
 
