@@ -275,7 +275,7 @@ class EventDedup:
 def run_to_completion(spark: SparkSession, *queries: StreamingQuery, poll_s: int = 5) -> None:
     """Wait until every query has finished; the first failure stops all of them and is raised.
 
-    Only the given queries are judged: termination of other queries of the
+    Only the given queries are checked: termination of other queries of the
     session wakes the wait but does not stop these.
     """
     try:

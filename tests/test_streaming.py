@@ -57,7 +57,7 @@ def no_idle_batches(spark):
     spark.conf.set(key, old)
 
 
-def test_watermark_lags_one_batch_and_judges_each_window(spark, no_idle_batches):
+def test_watermark_lags_one_batch_and_decides_per_window(spark, no_idle_batches):
     batches = [
         [_event(5, "a"), _event(30, "a"), _event(None, "a"), _event(20, None)],
         [_event(10, "a"), _event(80, "b")],
