@@ -204,3 +204,66 @@ def test_json_file_stream_reads_each_file_once_across_restarts(spark):
     assert first["price"] == 2.5 and first["timestamp"].astimezone(UTC) == dt.datetime(2026, 3, 2, 8, tzinfo=UTC)
     run()
     assert spark.read.parquet(out).count() == 5
+
+
+def _log_rows(rows):
+    """Events with landing metadata: (event fields..., arrival seconds, source file)."""
+    return [r[:8] + (_t(r[8]), r[9]) for r in rows]
+
+
+LOG_SCHEMA_DDL = ("timestamp timestamp, user_id string, user_city string, product_id string, product_cat string, "
+                  "seller_id string, action_type string, price double, arrival_time timestamp, source_file string")
+
+
+def _stage_log(spark, batches):
+    root = work_dir(spark, "test-log-stream")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for k, rows in enumerate(batches):
+        tmp = os.path.join(root, f"tmp-{k}")
+        spark.createDataFrame(_log_rows(rows), LOG_SCHEMA_DDL).coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        dst = os.path.join(landing, f"batch-{k:03d}.parquet")
+        os.rename(os.path.join(tmp, part), dst)
+        os.utime(dst, (1_700_000_000 + k, 1_700_000_000 + k))
+    stream = spark.readStream.schema(LOG_SCHEMA_DDL).option("maxFilesPerTrigger", 1).parquet(landing)
+    return root, stream
+
+
+def test_dedup_drops_redeliveries_and_keeps_first_copies(spark, no_idle_batches):
+    from marketgraph.streaming.jobs import EventDedup
+
+    e1 = (_t(5), "u1", "Paris", "p1", "Mode", "s1", "VUES", 1.0)
+    e2 = (_t(6), "u1", "Paris", "p1", "Mode", "s1", "VUES", 1.0)
+    e3 = (None, "u2", None, None, None, None, None, None)
+    e4 = (_t(9), "u3", "Metz", "p2", "Jeux", "s2", "ACHAT", 3.0)
+    batches = [[e1 + (10, "f1"), e2 + (10, "f1"), e3 + (11, "f1")],
+               [e1 + (700, "f2"), e3 + (701, "f2")],
+               [e4 + (1_200, "f3"), e2 + (1_300, "f3")]]
+    root, stream = _stage_log(spark, batches)
+    out = f"{root}/out"
+    run_to_completion(spark, EventDedup(delay_s=3600).start(stream, out, f"{root}/ckpt", {"availableNow": True},
+                                                            state_partitions=2))
+    rows = sorted((r["user_id"], r["source_file"]) for r in spark.read.parquet(out).collect())
+    # Copies of e1, e2 and e3 arrive within the hour and are dropped; the new event e4 is kept.
+    assert rows == [("u1", "f1"), ("u1", "f1"), ("u2", "f1"), ("u3", "f3")]
+
+
+def test_vertex_table_and_edge_weights_accumulate_across_batches(spark, no_idle_batches):
+    from marketgraph.streaming.jobs import EdgeWeights, VertexTable
+
+    b0 = [(_t(5), "u1", "Paris", "p1", "Mode", "s1", "VUES", 1.0, 10, "f1"),
+          (_t(6), "u1", "Lyon", "p1", "Mode", "s1", "VUES", 1.0, 10, "f1")]
+    b1 = [(_t(7), "u1", "Nice", "p2", "Jeux", "s1", "ACHAT", 1.0, 700, "f2"),
+          (_t(8), "u2", "Metz", "p1", "Déco", "s2", "VUES", 1.0, 701, "f2")]
+    root, stream = _stage_log(spark, [b0, b1])
+    vt, ew = VertexTable(f"{root}/vertices"), EdgeWeights(f"{root}/weights")
+    _, stream2 = _stage_log(spark, [b0, b1])
+    run_to_completion(spark, vt.start(stream, f"{root}/ck-v", {"availableNow": True}),
+                      ew.start(stream2, f"{root}/ck-w", {"availableNow": True}, state_partitions=2))
+    vertices = {r["id"]: (r["type"], r["label"], r["batch_id"]) for r in vt.current(spark).collect()}
+    assert vertices == {"u1": ("User", "Nice", 1), "p1": ("Product", "Déco", 1), "s1": ("Seller", "s1", 1),
+                        "u2": ("User", "Metz", 1), "p2": ("Product", "Jeux", 1), "s2": ("Seller", "s2", 1)}
+    weights = {(r["src"], r["dst"], r["relationship"]): (r["weight"], r["last_batch"])
+               for r in ew.current(spark).collect()}
+    assert weights == {("u1", "p1", "VUES"): (2, 0), ("u1", "p2", "ACHAT"): (1, 1), ("u2", "p1", "VUES"): (1, 1)}
