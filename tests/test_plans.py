@@ -46,3 +46,26 @@ def test_no_python_in_the_plan(spark, small_dir, query):
 def test_hourly_top_products_limits_before_the_shuffle(spark, small_dir):
     plan = _plan(activity.hourly_top_products(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def _batch_queries():
+    import inspect
+
+    from marketgraph.plans import (
+        activity, dashboard, graph_analytics, graph_queries, ingest, publish, quality, sequences, sketches,
+        snapshots, watermarks,
+    )
+    out = []
+    for mod in (activity, dashboard, graph_analytics, graph_queries, ingest, publish, quality, sequences,
+                sketches, snapshots, watermarks):
+        for name, f in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(f).parameters)
+            if f.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"]:
+                out.append(f)
+    return out
+
+
+@pytest.mark.parametrize("query", _batch_queries(), ids=lambda f: f"{f.__module__.split('.')[-1]}.{f.__name__}")
+def test_no_cross_join(spark, tiny_dir, query):
+    plan = _plan(query(spark, tiny_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
