@@ -59,9 +59,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for i in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(cur))
         nxt = nxt.checkpoint() if i % checkpoint_every == 0 else nxt.persist()
-        changed = (nxt.withColumn("n", F.lit(1)).join(cur.withColumn("c", F.lit(1)), ["a", "b"], "full")
-                   .where(F.col("n").isNull() | F.col("c").isNull()))
-        done = changed.isEmpty()
+        # The first round almost never converges, so its comparison is skipped; a converged
+        # edge list is a fixed point, so comparing one round later gives the same answer.
+        done = False
+        if i > 1:
+            changed = (nxt.withColumn("n", F.lit(1)).join(cur.withColumn("c", F.lit(1)), ["a", "b"], "full")
+                       .where(F.col("n").isNull() | F.col("c").isNull()))
+            done = changed.isEmpty()
         cur.unpersist()
         cur = nxt
         if done:
