@@ -54,27 +54,41 @@ def read_event_files(spark: SparkSession, path: str, fmt: str = "json", max_file
     return reader.load(path).withColumn("file_path", F.col("_metadata.file_path"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def _state_partitions(spark: SparkSession, n: int | None):
-    """Temporarily set the number of state partitions a new stateful query is created with."""
-    if n is None:
-        yield
-        return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+def _state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
+    """Temporarily set what a new stateful query is created with: state partitions and store.
+
+    Both settings are recorded in the query's checkpoint, so a restart keeps them.
+    RocksDB keeps large state (every edge or key ever seen) off the JVM heap.
+    """
+    conf = {}
+    if n is not None:
+        conf["spark.sql.shuffle.partitions"] = str(n)
+    if rocksdb:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict, mode: str, name: str | None,
-           state_partitions: int | None) -> StreamingQuery:
+           state_partitions: int | None, rocksdb: bool = False) -> StreamingQuery:
     w = (df.writeStream.outputMode(mode).foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
         w = w.queryName(name)
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _state_partitions(df.sparkSession, state_partitions, rocksdb):
         return w.start()
 
 
@@ -114,9 +128,10 @@ class ActivityCounts:
         return flatten_window(df).withColumn("run_id", F.lit(self.run_id))
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
-              name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+              name: str | None = None, state_partitions: int | None = None,
+              rocksdb: bool = False) -> StreamingQuery:
         return _start(self.counts(events), _Changelog(f"{self.root}/changelog", self._shape), checkpoint,
-                      trigger, "update", name, state_partitions)
+                      trigger, "update", name, state_partitions, rocksdb)
 
     def changelog(self, spark: SparkSession) -> DataFrame:
         """Every emitted row: batch_id, window_start, window_end, action_type, event_count, run_id."""
@@ -183,9 +198,10 @@ class _KeyedAggregate:
         raise NotImplementedError
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
-              name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+              name: str | None = None, state_partitions: int | None = None,
+              rocksdb: bool = False) -> StreamingQuery:
         return _start(self.aggregate(events), _Changelog(f"{self.root}/changelog"), checkpoint, trigger,
-                      "update", name, state_partitions)
+                      "update", name, state_partitions, rocksdb)
 
     def changelog(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/changelog")
@@ -263,12 +279,13 @@ class EventDedup:
                 .dropDuplicatesWithinWatermark(EVENT_FIELDS))
 
     def start(self, events: DataFrame, path: str, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
-              name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+              name: str | None = None, state_partitions: int | None = None,
+              rocksdb: bool = False) -> StreamingQuery:
         w = (self.deduplicate(events).writeStream.outputMode("append").format("parquet")
              .option("path", path).option("checkpointLocation", checkpoint).trigger(**trigger))
         if name:
             w = w.queryName(name)
-        with _state_partitions(events.sparkSession, state_partitions):
+        with _state_partitions(events.sparkSession, state_partitions, rocksdb):
             return w.start()
 
 

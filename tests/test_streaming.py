@@ -84,18 +84,21 @@ def test_watermark_lags_one_batch_and_decides_per_window(spark, no_idle_batches)
     assert spark.sql("SELECT sum(event_count) FROM action_counts").first()[0] == sum(current.values())
 
 
-def test_restart_neither_loses_nor_double_counts(spark, no_idle_batches):
+@pytest.mark.parametrize("rocksdb", [False, True])
+def test_restart_neither_loses_nor_double_counts(spark, no_idle_batches, rocksdb):
     batches = [[_event(i * 7 + k, "a") for i in range(5)] for k in range(4)]
     root, landing = _stage(spark, batches[:2])
     job = ActivityCounts(f"{root}/out", delay_s=3600)
     ckpt = f"{root}/ckpt"
-    run_to_completion(spark, job.start(_stream(spark, landing), ckpt, {"availableNow": True}, state_partitions=2))
+    run_to_completion(spark, job.start(_stream(spark, landing), ckpt, {"availableNow": True}, state_partitions=2,
+                                       rocksdb=rocksdb))
     _, more = _stage(spark, batches[2:])
     for i, name in enumerate(sorted(os.listdir(more))):
         dst = os.path.join(landing, f"batch-{i + 2:03d}.parquet")
         os.rename(os.path.join(more, name), dst)
         os.utime(dst, (1_700_000_100 + i, 1_700_000_100 + i))
-    run_to_completion(spark, job.start(_stream(spark, landing), ckpt, {"availableNow": True}, state_partitions=2))
+    run_to_completion(spark, job.start(_stream(spark, landing), ckpt, {"availableNow": True}, state_partitions=2,
+                                       rocksdb=rocksdb))
     total = job.current(spark).agg(F.sum("event_count")).first()[0]
     assert total == 2 * 20
 
