@@ -69,8 +69,8 @@ def purchases_by_category(recent: DataFrame) -> DataFrame:
 
 
 def recent_events(spark: SparkSession, folder: str, n: int = DEFAULT_N) -> DataFrame:
-    """The newest N events as the dashboard lists them."""
-    return newest_events(market_events(spark, folder), n)
+    """The newest N events as the dashboard lists them: oldest of them first, rank 1 = newest."""
+    return newest_events(market_events(spark, folder), n).orderBy(F.desc("rank"))
 
 
 def recent_action_counts(spark: SparkSession, folder: str, n: int = DEFAULT_N) -> DataFrame:
