@@ -138,18 +138,16 @@ def hash_sequences(codes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive codes; none if there are fewer."""
     if len(codes) < length:
         return np.zeros(0, np.uint64)
-    factor, done, out = np.uint64(0xC2B2AE3D27D4EB4F), 0, None
-    power, whole, span = factor, codes.astype(np.uint64), 1  # whole: hashes of `span` codes
+    n, power, span, done, out = len(codes) - length + 1, 0xC2B2AE3D27D4EB4F, 1, 0, np.zeros(len(codes) - length + 1, np.uint64)
+    whole = codes.astype(np.uint64)  # hashes of every `span` codes; `power` shifts one by `span` places
     while True:
         if length & span:
-            n = len(codes) - length + 1
-            part = whole[done:done + n]
-            out = part.copy() if out is None else out * power + part
+            out = out * np.uint64(power) + whole[done:done + n]
             done += span
         if span * 2 > length:
             return mix(out)
-        whole = whole[:-span] * power + whole[span:]
-        power, span = power * power, span * 2
+        whole = whole[:-span] * np.uint64(power) + whole[span:]
+        power, span = power * power % (1 << 64), span * 2
 
 
 def window_least(values: np.ndarray, width: int) -> np.ndarray:

@@ -127,11 +127,12 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
                            ).withColumnRenamed("id", id_col)
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into sequences of 4096 tokens: its pieces with a checksum of their ids."""
-    return checked_pieces(documents(spark, folder))
-
-
-def checked_pieces(docs: DataFrame) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The pieces of ``docs`` in sequences of 4096 tokens, with a checksum of their ids."""
     return pack(docs, vocabulary_text()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into sequences of 4096 tokens."""
+    return pack_documents(spark, documents(spark, folder), folder)

@@ -36,7 +36,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             out[i, 2] = len(np.unique(own)) / len(own) ** 0.9
         if len(own) > 1:
             two = pairs[at[i]:at[i + 1] - 1]
-            out[i, 3] = 1 - len(np.unique(two)) / len(two)
+            out[i, 3] = (len(two) - len(np.unique(two))) / (len(two) + 60)  # a passage told twice in a short text is no junk
     some = np.maximum(size, 1)
     out[:, 0] = np.log1p(n)
     out[:, 1] = np.log1p(size / np.maximum(n, 1))
@@ -100,7 +100,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
             for k in (0, 1):
                 own = x[label == k]
                 total[k] += np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
-        yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array(total.tolist())], ["label", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array(total.tolist())], ["label", "sums"])
 
     sums = labelled.where("label IN (0, 1)").select("x", F.col("label").cast("int").alias("label")).mapInArrow(add, "label int, sums array<double>")
     rows = sums.select("label", F.posexplode("sums")).groupBy("label", "pos").agg(F.sum("col").alias("v")).collect()
