@@ -4,8 +4,9 @@ Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components
 in MapReduce and Beyond" (SoCC 2014).  Each round is a few aggregations and
 joins over the edge list; the number of rounds grows with log(n), not with
 the graph's diameter, and no round emits more edges than it reads.  A vertex
-with a huge degree (a crawler account) is combined map-side in the min
-aggregation, and AQE splits its skewed join partition.
+with a huge degree (a crawler account, the centre of a giant component) is
+combined map-side in the min aggregation, and its edges are spread over
+``SALTS`` join keys, for which the one minimum of each vertex is repeated.
 
 Vertex labels are compared as strings (code-point order), so the label of a
 component is its smallest id.
@@ -19,6 +20,15 @@ from pyspark.sql import functions as F
 from marketgraph.session import work_root
 
 
+SALTS = 16
+
+
+def _join_minimum(edges: DataFrame, minimums: DataFrame) -> DataFrame:
+    """``edges`` (u, v) with the row of ``minimums`` of each u, of which there is one."""
+    spread = minimums.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return edges.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS))).join(spread, ["u", "salt"]).drop("salt")
+
+
 def _normalise(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct (a, b) with a < b; self loops dropped."""
     return (edges.where(F.col("a") != F.col("b"))
@@ -31,7 +41,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     mins = sym.groupBy("u").agg(F.min("v").alias("mv")).select(
         "u", F.least(F.col("u"), F.col("mv")).alias("m"))
-    out = sym.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = _join_minimum(sym, mins).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _normalise(out)
 
 
@@ -39,37 +49,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and all its smaller neighbours to the smallest of them."""
     down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    out = (down.join(mins, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = (_join_minimum(down, mins).select(F.col("v").alias("a"), F.col("m").alias("b"))
            .unionByName(mins.select(F.col("u").alias("a"), F.col("m").alias("b"))))
     return _normalise(out)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 1) -> DataFrame:
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger endpoint occurs once and no smaller one is also a larger one."""
+    ends = (edges.select(F.col("b").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+            .unionByName(edges.select(F.col("a").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    roles = ends.groupBy("v").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    return roles.where((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1))).isEmpty()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(id, component, size) for every vertex; ``edges`` has columns src and dst.
 
     ``component`` is the smallest id of the component; isolated vertices are
-    their own component of size 1.  Each round's edge list is persisted, and
-    checkpointed to the session's checkpoint folder every ``checkpoint_every``
-    rounds, which cuts the lineage and bounds what a lost executor recomputes.
-    Rounds stop when a round leaves the edge list unchanged.
+    their own component of size 1.  Each round's edge list is checkpointed to
+    the session's checkpoint folder, which cuts the lineage and bounds what a
+    lost executor recomputes.  Rounds stop when the edges form stars.
     """
     work_root(vertices.sparkSession)
     cur = _normalise(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
-    for i in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(cur))
-        nxt = nxt.checkpoint() if i % checkpoint_every == 0 else nxt.persist()
-        # The first round almost never converges, so its comparison is skipped; a converged
-        # edge list is a fixed point, so comparing one round later gives the same answer.
-        done = False
-        if i > 1:
-            changed = (nxt.withColumn("n", F.lit(1)).join(cur.withColumn("c", F.lit(1)), ["a", "b"], "full")
-                       .where(F.col("n").isNull() | F.col("c").isNull()))
-            done = changed.isEmpty()
-        cur.unpersist()
-        cur = nxt
-        if done:
+    for _ in range(max_rounds):
+        if _are_stars(cur):
             break
+        cur = _small_star(_large_star(cur)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # Converged edges are stars (leaf, centre) whose centre is the component minimum.
