@@ -44,11 +44,10 @@ def best_cuts(places: np.ndarray, tolls: np.ndarray, width: int) -> np.ndarray:
 def cut_block(tokens: int, documents_end: np.ndarray, sentences_end: np.ndarray, width: int, inside: int, sentence: int) -> np.ndarray:
     """Where the sequences over ``tokens`` tokens begin and end; see :func:`pack`."""
     places = np.union1d(np.concatenate([[0, tokens], documents_end]), sentences_end)
-    gaps = np.diff(places)
-    long = np.flatnonzero(gaps > width)  # no boundary for a whole sequence: places inside a sentence are allowed there
-    more = [np.arange(places[i] + width, places[i + 1], width) for i in long] + [np.arange(places[i + 1] - width, places[i], -width) for i in long]
-    forced = np.concatenate(more) if more else np.zeros(0, np.int64)
-    places = np.union1d(places, forced)
+    # Places inside a sentence: a whole sequence after each boundary, and on through stretches without one.
+    more = [places[:-1] + width] + [np.arange(places[i] + width, places[i + 1], width) for i in np.flatnonzero(np.diff(places) > width)]
+    more = np.concatenate(more)
+    places = np.union1d(places, more[more < tokens])
     tolls = np.full(len(places), inside)
     tolls[np.isin(places, sentences_end)] = sentence
     tolls[np.isin(places, documents_end)] = 0

@@ -69,7 +69,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             out.append(" ".join(words[start:end][stay]).encode())
         return pa.array(out, pa.binary())
 
-    found = repeated_spans(docs.select("id", "text"), kind)
+    found = repeated_spans(docs, kind)
     return without(docs, found, lambda t: np.diff(split_words(t)[1]), keep).drop("id").withColumnRenamed("own", id_col)
 
 

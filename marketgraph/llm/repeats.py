@@ -76,7 +76,8 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
     """(id, spans): for each text with repeated windows, the stretches (start, stop) that they cover. ``docs`` has id and text.
 
     A bucket is settled in one task. One with over ``bucket`` strings would not fit there; its windows are
-    counted one by one in Spark instead, by 128-bit hashes, which no group size can overload.
+    counted one by one in Spark instead, by 128-bit hashes, which no group size can overload. Pass the table to
+    :func:`without` as it is passed here: both then read the same shuffled texts.
     """
     width = kind.width
 
@@ -166,4 +167,5 @@ def without(docs: DataFrame, found: DataFrame, size: Callable[[pa.Array], np.nda
                 keep(batch.column("text"), removed)], [*names, "n", "n_removed", "n_spans", "kept"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds)
-    return docs.join(found, "id", "left").mapInArrow(cut, f"{columns}, n long, n_removed long, n_spans long, kept binary")
+    # The condition holds for all rows; with it, the texts are shuffled as for repeated_spans and need not be again.
+    return docs.where(F.col("id").isNotNull()).join(found, "id", "left").mapInArrow(cut, f"{columns}, n long, n_removed long, n_spans long, kept binary")

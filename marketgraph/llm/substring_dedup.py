@@ -73,7 +73,7 @@ def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
         return pa.array(out, pa.binary())
 
-    found = repeated_spans(docs.select("id", "text"), kind)
+    found = repeated_spans(docs, kind)
     return without(docs, found, lambda t: pc.fill_null(pc.binary_length(t), 0), keep).drop("id").withColumnRenamed("own", id_col)
 
 
@@ -85,7 +85,8 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_substrings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with repeated strings cut out of their texts; n_chars follows the text."""
-    kept = repeated_substrings(docs).where("n_removed > 0").select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"), F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
-    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.regexp_replace("rest", "�", ""))
-    return docs.join(kept.drop("valid"), "doc_id", "left").withColumn("text", text).withColumn(
+    kept = repeated_substrings(docs).where("n_removed > 0").select(
+        "doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
+    text = F.coalesce(F.regexp_replace("rest", "\uFFFD", ""), "text")  # without the halves of characters that were cut in two
+    return docs.join(kept, "doc_id", "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
