@@ -6,7 +6,7 @@ joins over the edge list; the number of rounds grows with log(n), not with
 the graph's diameter, and no round emits more edges than it reads.  A vertex
 with a huge degree (a crawler account, the centre of a giant component) is
 combined map-side in the min aggregation, and its edges are spread over
-``SALTS`` join keys, for which the one minimum of each vertex is repeated.
+several join keys, for which the one minimum of each vertex is repeated.
 
 Vertex labels are compared as strings (code-point order), so the label of a
 component is its smallest id.
@@ -17,18 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.operators.spread import join_spread
 from marketgraph.session import work_root
 
 
-SALTS = 16
-
-
-def _join_minimum(edges: DataFrame, minimums: DataFrame) -> DataFrame:
-    """``edges`` (u, v) with the row of ``minimums`` of each u, of which there is one."""
-    spread = minimums.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return edges.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS))).join(spread, ["u", "salt"]).drop("salt")
-
-
 def _normalise(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct (a, b) with a < b; self loops dropped."""
     return (edges.where(F.col("a") != F.col("b"))
@@ -41,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     mins = sym.groupBy("u").agg(F.min("v").alias("mv")).select(
         "u", F.least(F.col("u"), F.col("mv")).alias("m"))
-    out = _join_minimum(sym, mins).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = join_spread(sym, mins, ["u"], F.col("v")).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _normalise(out)
 
 
@@ -49,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and all its smaller neighbours to the smallest of them."""
     down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    out = (_join_minimum(down, mins).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = (join_spread(down, mins, ["u"], F.col("v")).select(F.col("v").alias("a"), F.col("m").alias("b"))
            .unionByName(mins.select(F.col("u").alias("a"), F.col("m").alias("b"))))
     return _normalise(out)
 

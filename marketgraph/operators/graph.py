@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketgraph.functions.events import (
     OFFER, PRODUCT, SELLER, USER, is_interaction, type_rank, vertex_color, vertex_title,
 )
+from marketgraph.operators.spread import join_spread
 
 VERTEX_COLUMNS = ["id", "type", "label"]
 EDGE_COLUMNS = ["src", "dst", "relationship"]
@@ -206,10 +207,10 @@ def snapshot_vertex_ids(nodes: DataFrame) -> DataFrame:
 def valid_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Edges whose two endpoints are vertices of the same snapshot; repeats kept.
 
-    Two left-semi joins: a semi join never multiplies edges, and Catalyst/AQE
-    chooses broadcast or sort-merge by the measured size of the vertex ids.
+    Two left-semi joins: a semi join never multiplies edges, so vertex rows may repeat, and without
+    an aggregate on either side AQE splits the edges of a hot vertex.
     """
-    ids = snapshot_vertex_ids(nodes)
+    ids = nodes.select("batch_id", "id")
     src_ids = ids.select(F.col("batch_id").alias("b1"), F.col("id").alias("i1"))
     dst_ids = ids.select(F.col("batch_id").alias("b2"), F.col("id").alias("i2"))
     kept = links.join(src_ids, (links.batch_id == src_ids.b1) & (links.src == src_ids.i1), "left_semi")
@@ -220,10 +221,9 @@ def valid_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def dangling_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Edges with an endpoint missing from their snapshot, with which end is missing."""
     ids = snapshot_vertex_ids(nodes)
-    src_ids = ids.select(F.col("batch_id").alias("b1"), F.col("id").alias("i1"), F.lit(True).alias("has_src"))
-    dst_ids = ids.select(F.col("batch_id").alias("b2"), F.col("id").alias("i2"), F.lit(True).alias("has_dst"))
-    j = links.join(src_ids, (links.batch_id == src_ids.b1) & (links.src == src_ids.i1), "left")
-    j = j.join(dst_ids, (j.batch_id == dst_ids.b2) & (j.dst == dst_ids.i2), "left")
+    j = links
+    for end, other in (("src", "dst"), ("dst", "src")):
+        j = join_spread(j, ids.select("batch_id", F.col("id").alias(end), F.lit(True).alias(f"has_{end}")), ["batch_id", end], F.col(other), "left")
     has_src = F.col("has_src").isNotNull()
     has_dst = F.col("has_dst").isNotNull()
     missing = (F.when(~has_src & ~has_dst, "both").when(~has_src, "src").when(~has_dst, "dst"))

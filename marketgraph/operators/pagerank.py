@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.operators.spread import join_spread
 from marketgraph.session import work_root
 
 
@@ -39,7 +40,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, rel_e
         edges = edges.withColumn("weight", F.lit(1))
     w = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
-    links = w.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("p"))
+    links = join_spread(w, out, ["src"], F.col("dst")).select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("p"))
     links = links.checkpoint()
     ids = vertices.select("id").distinct().checkpoint()
     term = ids.select("id", F.lit(1.0).alias("y"))
@@ -48,7 +49,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, rel_e
     # so the tail after a term of norm s is at most s * d / (1 - d).
     tail_factor = damping / (1.0 - damping)
     for _ in range(max_terms):
-        term = (links.join(term.withColumnRenamed("id", "src"), "src")
+        term = (join_spread(links, term.withColumnRenamed("id", "src"), ["src"], F.col("dst"))
                 .groupBy("dst").agg(F.sum(F.col("p") * F.col("y")).alias("y"))
                 .withColumnRenamed("dst", "id")).checkpoint()
         norm = term.agg(F.sum("y")).first()[0]

@@ -69,9 +69,11 @@ def backfill_window_counts(events: DataFrame, table: str, start: dt.datetime = D
 
     The table is Parquet partitioned by ``window_date`` (UTC date of the
     window start).  Only events that can fall in a window of the range are
-    read (the time filter reaches the Parquet scan).  Windows of the affected
+    read (the time filter reaches the Parquet scan).  Windows of the range's
     dates outside the range are carried over, and the dates are replaced with
-    dynamic partition overwrite, so every other date is never touched.
+    dynamic partition overwrite, so every other date is never touched.  A date
+    that has lost all its windows keeps one row without a window: Spark
+    replaces a partition only by rows.
     """
     spark = events.sparkSession
     lo, hi = _ts_lit(start), _ts_lit(end)
@@ -80,10 +82,13 @@ def backfill_window_counts(events: DataFrame, table: str, start: dt.datetime = D
              .where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
              .withColumn("window_date", utc_day(F.col("window_start"))))
     if _exists(spark, table):
-        dates = fresh.select("window_date").distinct()
-        kept = (spark.read.parquet(table).join(dates, "window_date", "left_semi")
+        first, last = utc_day(lo), utc_day(hi - F.expr("INTERVAL 1 MICROSECOND"))
+        kept = (spark.read.parquet(table).where(F.col("window_date").between(first, last))
                 .where((F.col("window_start") < lo) | (F.col("window_start") >= hi)))
         merged = fresh.unionByName(kept.select(*fresh.columns))
+        dates = spark.range(1).select(F.explode(F.sequence(first, last)).alias("window_date"))
+        lost = dates.join(merged.select("window_date"), "window_date", "left_anti")
+        merged = merged.unionByName(lost, allowMissingColumns=True)
         staged = work_dir(spark, "backfill-stage")
         merged.write.parquet(staged)
         merged = spark.read.parquet(staged)

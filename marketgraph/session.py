@@ -34,12 +34,14 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "mar
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``; if the session has none, a local
-    temporary folder is created and set as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir``; if a session on one machine has none, a local
+    temporary folder is created and set as the checkpoint folder. A cluster must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="marketgraph-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -104,6 +104,10 @@ class _Changelog:
         out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
 
+def _read_changelog(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(root).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
 class ActivityCounts:
     """Sliding-window action counts with an event-time watermark.
 
@@ -135,19 +139,27 @@ class ActivityCounts:
 
     def changelog(self, spark: SparkSession) -> DataFrame:
         """Every emitted row: batch_id, window_start, window_end, action_type, event_count, run_id."""
-        return spark.read.parquet(f"{self.root}/changelog")
+        return _read_changelog(spark, f"{self.root}/changelog")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """Counts table: the latest running total per (window, action)."""
-        from marketgraph.plans.snapshots import current_window_counts
+        """Counts table: the latest running total per (window, action).
 
-        return current_window_counts(self.changelog(spark)).drop("run_id")
+        A root belongs to one checkpoint, so batch ids go on after a restart whichever run wrote them.
+        """
+        return (self.changelog(spark).groupBy("window_start", "window_end", "action_type")
+                .agg(F.max_by("event_count", "batch_id").alias("event_count")))
 
     def register(self, spark: SparkSession, name: str = "action_counts") -> DataFrame:
-        """Expose the counts table as a temporary view ``name`` for SQL users."""
-        table = self.current(spark)
-        table.createOrReplaceTempView(name)
-        return table
+        """Expose the counts table as a temporary view ``name`` for SQL users.
+
+        The view looks for new batches each time it is queried, and may be registered before the first one.
+        """
+        path = f"{self.root}/changelog"
+        empty = "window_start timestamp, window_end timestamp, action_type string, event_count bigint, run_id string"
+        spark.createDataFrame([], empty).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT window_start, window_end, action_type, "
+                  f"max_by(event_count, batch_id) AS event_count FROM parquet.`{path}` GROUP BY window_start, window_end, action_type")
+        return spark.table(name)
 
 
 class GraphSnapshots:
@@ -204,7 +216,7 @@ class _KeyedAggregate:
                       "update", name, state_partitions, rocksdb)
 
     def changelog(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/changelog")
+        return _read_changelog(spark, f"{self.root}/changelog")
 
 
 class EdgeWeights(_KeyedAggregate):
@@ -240,7 +252,6 @@ class VertexTable:
     Each batch's vertices (one per id, chosen as in the graph) are written
     under their batch id; the table holds, per id, the row of the latest batch
     that contained it.  Rewriting a replayed batch changes nothing.
-    :meth:`compact` folds the batches into one base table.
     """
 
     def __init__(self, root: str):
@@ -254,7 +265,7 @@ class VertexTable:
         return _start(events, self, checkpoint, trigger, "append", name, None)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(f"{self.root}/changelog")
+        rows = _read_changelog(spark, f"{self.root}/changelog")
         latest = F.max_by(F.struct("type", "label"), "batch_id")
         return (rows.groupBy("id").agg(latest.alias("v"), F.max("batch_id").alias("batch_id"))
                 .select("id", F.col("v.type").alias("type"), F.col("v.label").alias("label"), "batch_id"))
@@ -264,19 +275,19 @@ class EventDedup:
     """Drops repeated deliveries of an event, keeping dedup state only within a watermark.
 
     Two rows are the same event when the eight event fields are equal (nulls
-    equal).  The watermark runs on ``arrival_time``, which only moves forward
-    with the stream: event times can lie hours in the future and would push an
-    event-time watermark past every on-time row.  An event's state is kept
-    until arrivals have moved ``delay_s`` past its first delivery, so a copy
-    redelivered within that delay is dropped and the first copy is kept.
+    equal).  The watermark runs on the time at which the stream reads a row, so
+    no row is ever late: neither an event time hours in the future nor a
+    backlog file makes an event that was never seen disappear.  An event's
+    state is kept for ``delay_s`` after it was read; a copy read within that
+    time is dropped.
     """
 
     def __init__(self, delay_s: int = 6 * 3600):
         self.delay_s = delay_s
 
     def deduplicate(self, events: DataFrame) -> DataFrame:
-        return (events.withWatermark("arrival_time", f"{self.delay_s} seconds")
-                .dropDuplicatesWithinWatermark(EVENT_FIELDS))
+        return (events.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", f"{self.delay_s} seconds")
+                .dropDuplicatesWithinWatermark(EVENT_FIELDS).drop("_read_at"))
 
     def start(self, events: DataFrame, path: str, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
               name: str | None = None, state_partitions: int | None = None,
@@ -289,6 +300,18 @@ class EventDedup:
             return w.start()
 
 
+def start_pipeline(spark: SparkSession, landing: str, root: str, checkpoints: str, trigger: dict = DEFAULT_TRIGGER,
+                   view: str = "action_counts") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both streams over a landing folder: the activity counts, shown as ``view``, and the graph snapshots.
+
+    Started again with the same folders, both go on where they stopped.
+    """
+    counts, graph = ActivityCounts(f"{root}/activity_counts"), GraphSnapshots(f"{root}/graph_snapshots")
+    events = read_event_files(spark, landing)
+    counts.register(spark, view)
+    return (counts.start(events, f"{checkpoints}/counts", trigger), graph.start(events, f"{checkpoints}/graph", trigger))
+
+
 def run_to_completion(spark: SparkSession, *queries: StreamingQuery, poll_s: int = 5) -> None:
     """Wait until every query has finished; the first failure stops all of them and is raised.
 
