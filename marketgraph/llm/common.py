@@ -25,7 +25,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read again: its lineage ends there."""
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
