@@ -3,6 +3,7 @@
 A text is a row of elements, bytes or words. A window is ``width`` consecutive elements; its minimiser is the
 least hash of the shorter grams in it. Equal windows have equal minimisers, so each minimiser has a bucket of its own, to
 which consecutive windows that share it travel as one string. Only minimisers that occur twice are followed up.
+Strings that equal each other as a whole are told by their hash; one of them stands for all when a bucket is settled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import hash_sequences, pieces, ragged, steps, stored, whole_groups, window_least, with_group
+from marketgraph.llm.common import hash_ranges, hash_sequences, pieces, ragged, steps, stored, whole_groups, window_least, with_group
 
 
 @dataclass(frozen=True)
@@ -84,19 +85,30 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40  # tells repeated rows apart
         for batch in pieces(batches, most=1 << 20):
-            text, start, count, key, twice = runs(*kind.codes(batch.column("text")), width, kind.gram)
+            codes, ends = kind.codes(batch.column("text"))
+            text, start, count, key, twice = runs(codes, ends, width, kind.gram)
+            string = hash_ranges(codes, ends[text] + start, count + width - 1)
             yield pa.RecordBatch.from_arrays([
                 pa.array(key), batch.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)),
-                pa.array(count.astype(np.int32)), pa.array(at + np.arange(len(text))), pa.array(twice)],
-                ["key", "id", "start", "n", "row", "twice"])
+                pa.array(count.astype(np.int32)), pa.array(at + np.arange(len(text))), pa.array(twice), pa.array(string.view(np.int64))],
+                ["key", "id", "start", "n", "row", "twice", "string"])
             at += len(text)
 
-    found = docs.mapInArrow(find, "key long, id long, start int, n int, row long, twice boolean")
+    found = docs.mapInArrow(find, "key long, id long, start int, n int, row long, twice boolean, string long")
     other = found.select(F.col("key").alias("same"), F.col("id").alias("other_id"), F.col("row").alias("other_row"))
     differs = F.col("id") != F.col("other_id") if kind.other_text else (F.col("row") != F.col("other_row")) | F.col("twice")
-    met = stored(found.join(other, (F.col("key") == F.col("same")) & differs, "left_semi").drop("row", "twice"), "repeated-minimisers")
-    sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > bucket)
-    large = stored(sizes.select("key"), "large-buckets")
+    met = stored(found.join(other, (F.col("key") == F.col("same")) & differs, "left_semi"), "repeated-minimisers")
+
+    # Equal strings: all windows of the copies are repeated, and only the first is compared with other strings.
+    equal = stored(met.groupBy("key", "string").agg(
+        F.min("id").alias("first"), F.min("row").alias("lead"), F.count(F.lit(1)).alias("copies"), F.max("twice").alias("again")), "equal-strings")
+    sure, open_ = ("id > first", "id = first") if kind.other_text else ("copies > 1", "row = lead")
+    told = stored(met.join(equal.drop("again"), ["key", "string"]).select("key", "id", "start", "n", F.expr(sure).alias("sure"), F.expr(open_).alias("open")), "told-strings")
+    alone = F.lit(False) if kind.other_text else F.max(F.col("again") & (F.col("copies") == 1))
+    size = F.sum("copies") if kind.other_text else F.count(F.lit(1))
+    buckets = stored(equal.groupBy("key").agg(F.count(F.lit(1)).alias("strings"), alone.alias("alone"), size.alias("size"))
+                     .where("strings > 1 OR alone").select("key", (F.col("size") > bucket).alias("large")), "open-buckets")
+    unsettled = told.where("open").select("key", "id", "start", "n")
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, most=1 << 20):
@@ -120,11 +132,11 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
         return docs.join(own.groupBy("id").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs")), "id")
 
     cut = "id long, start int, stop int"
-    small = met.join(large, "key", "left_anti")
-    covered = (with_runs(small).mapInArrow(strings, "key long, id long, start int, n int, string binary")
+    covered = (with_runs(unsettled.join(buckets.where("NOT large"), "key", "left_semi")).mapInArrow(strings, "key long, id long, start int, n int, string binary")
                .repartition("key").sortWithinPartitions("key").mapInArrow(settle, cut))
+    covered = covered.unionByName(told.where("sure").select("id", "start", (F.col("start") + F.col("n") + (width - 1)).cast("int").alias("stop")))
 
-    if not large.isEmpty():
+    if not buckets.where("large").isEmpty():
         def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, most=1 << 20):
                 codes, ends = kind.codes(batch.column("text"))
@@ -137,7 +149,7 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
                     pa.array(one[place].view(np.int64)), pa.array(two[place].view(np.int64)),
                     batch.column("id").take(pa.array(np.repeat(text, count))), pa.array(ragged(start, count).astype(np.int32))], ["one", "two", "id", "start"])
 
-        single = stored(with_runs(met.join(large, "key", "left_semi")).mapInArrow(windows, "one long, two long, id long, start int"), "windows")
+        single = stored(with_runs(unsettled.join(buckets.where("large"), "key", "left_semi")).mapInArrow(windows, "one long, two long, id long, start int"), "windows")
         grouped = with_group(single, ["one", "two"], F.struct("id", "start"), {"first": F.min("id"), "size": F.count(F.lit(1))},
                              {"first": lambda n: F.min(n), "size": lambda n: F.sum(n)})
         again = grouped.where(F.col("id") > F.col("first") if kind.other_text else F.col("size") > 1)
