@@ -150,14 +150,6 @@ def hash_sequences(codes: np.ndarray, length: int) -> np.ndarray:
         power, span = power * power % (1 << 64), span * 2
 
 
-def hash_ranges(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of codes. It depends on the codes and their order, not on where the range lies."""
-    power = 0x9E3779B97F4A7C15
-    up, down = (np.append(np.uint64(1), np.full(len(codes), p, np.uint64)).cumprod(dtype=np.uint64) for p in (power, pow(power, -1, 1 << 64)))
-    sums = np.append(np.uint64(0), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64))
-    return mix((sums[starts + lengths] - sums[starts]) * down[starts] + lengths.astype(np.uint64))
-
-
 def window_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     span = 1
