@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.session import work_root
+from marketgraph.session import work_dir, work_root
 from marketgraph.sources import json_files as jf
 from marketgraph.sources.tables import event_files
 
@@ -35,8 +35,11 @@ def scan_json_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Events of every accepted file (one object or JSON Lines of objects)."""
-    return jf.accepted_events(event_files(spark, folder))
+    """Events of every accepted file (one object or JSON Lines of objects), ingested into a table and read back."""
+    target = work_dir(spark, "ingested-events")
+    if ingest_event_files(spark, event_files(spark, folder), target) is None:
+        return jf.accepted_events(event_files(spark, folder))  # no files: no rows
+    return read_ingested(spark, target)
 
 
 def event_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +76,7 @@ def ingest_event_files(spark: SparkSession, files: DataFrame, target: str) -> st
     done = committed_file_log(spark, target)
     new = files if done is None else files.join(done.select("file_path"), "file_path", "left_anti")
     work_root(spark)
-    run_id = uuid.uuid4().hex[:16]
+    run_id = f"run-{uuid.uuid4().hex[:16]}"  # never read back as a number
     parsed = jf.parsed_files(new.select("file_path", "file_mtime", "file_size", "body"))
     parsed = parsed.checkpoint(eager=True)
     if parsed.isEmpty():

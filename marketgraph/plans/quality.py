@@ -15,6 +15,7 @@ from marketgraph.functions.events import (
     LOG_FIELDS, PRODUCT, RECOGNISED_ACTIONS, USER, is_interaction, seconds_between, utc_hour,
 )
 from marketgraph.operators import dedup
+from marketgraph.session import work_dir
 from marketgraph.sources.tables import category_bands, market_events
 
 EVENT_ROW_VALIDATION_SQL = """
@@ -209,8 +210,11 @@ def write_deduplicated(events: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def event_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each event row with the rule codes it breaks."""
-    return validate_rows(market_events(spark, folder), category_bands(spark, folder))
+    """Each event row with the rule codes it breaks, from the tables of accepted and of quarantined rows."""
+    base = work_dir(spark, "validated-events")
+    split_validated(validate_rows(market_events(spark, folder), category_bands(spark, folder)), f"{base}/clean", f"{base}/quarantine")
+    clean = spark.read.parquet(f"{base}/clean").withColumn("problems", F.array().cast("array<string>"))
+    return clean.unionByName(spark.read.parquet(f"{base}/quarantine"))
 
 
 def price_band_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,5 +253,7 @@ def redelivered_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated event log, earliest copy of each event."""
-    return dedup.first_arrivals(market_events(spark, folder))
+    """The deduplicated event log, earliest copy of each event, written as a table and read back."""
+    path = work_dir(spark, "distinct-events")
+    write_deduplicated(market_events(spark, folder), path)
+    return spark.read.parquet(path)

@@ -1,4 +1,4 @@
-"""What the watermarked streaming window counts keep, drop and emit, computed over the whole log.
+"""What the watermark of the streaming window counts drops, and how it moves, computed over the whole log.
 
 The event log is cut into micro-batches by arrival interval (10 minutes by
 default) and the stream's watermark rules are applied batch by batch (see
@@ -57,35 +57,13 @@ STREAM_BATCH_PROGRESS_SQL = _MODEL_SQL + """
 """
 
 
-def _contributions(spark: SparkSession, folder: str, interval_s: int, delay_s: int):
-    batched = a.arrival_batches(market_events(spark, folder), interval_s)
-    wm = a.batch_watermarks(batched, delay_s)
-    return a.window_contributions(batched, wm), wm
-
-
-def watermarked_window_counts(spark: SparkSession, folder: str, interval_s: int = a.DEFAULT_INTERVAL_S,
-                              delay_s: int = a.DEFAULT_DELAY_S) -> DataFrame:
-    """Final sliding-window counts of the watermarked stream replayed in arrival order."""
-    contrib, _ = _contributions(spark, folder, interval_s, delay_s)
-    return a.watermarked_counts(contrib).select("window_start", "window_end", "action_type", "event_count")
-
-
-def watermarked_window_updates(spark: SparkSession, folder: str, interval_s: int = a.DEFAULT_INTERVAL_S,
-                               delay_s: int = a.DEFAULT_DELAY_S) -> DataFrame:
-    """Update-mode changelog of the watermarked stream replayed in arrival order."""
-    contrib, _ = _contributions(spark, folder, interval_s, delay_s)
-    return a.watermarked_changelog(contrib)
-
-
 def watermark_dropped_contributions(spark: SparkSession, folder: str, interval_s: int = a.DEFAULT_INTERVAL_S,
                                     delay_s: int = a.DEFAULT_DELAY_S) -> DataFrame:
     """Window contributions the watermark dropped as late, per window and action."""
-    contrib, _ = _contributions(spark, folder, interval_s, delay_s)
-    return a.dropped_counts(contrib).select("window_start", "window_end", "action_type", "dropped")
+    return a.dropped_counts(market_events(spark, folder), interval_s, delay_s)
 
 
 def stream_batch_progress(spark: SparkSession, folder: str, interval_s: int = a.DEFAULT_INTERVAL_S,
                           delay_s: int = a.DEFAULT_DELAY_S) -> DataFrame:
     """Per micro-batch: rows, rows without time, arrival range, event-time high mark and watermark."""
-    batched = a.arrival_batches(market_events(spark, folder), interval_s)
-    return a.batch_watermarks(batched, delay_s)
+    return a.batch_progress(market_events(spark, folder), interval_s, delay_s).drop("interval")

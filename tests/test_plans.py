@@ -35,7 +35,7 @@ def test_vertices_read_the_log_once(spark, small_dir):
 @pytest.mark.parametrize("query", [
     activity.window_action_counts, graph_queries.graph_vertices, graph_queries.vertex_degrees,
     quality.id_type_collisions, quality.event_row_validation, sequences.user_sessions,
-    sequences.user_city_history, snapshots.stream_counts_table, watermarks.watermarked_window_counts,
+    sequences.user_city_history, snapshots.stream_counts_table, watermarks.watermark_dropped_contributions,
     activity.hourly_top_products,
 ], ids=lambda f: f.__name__)
 def test_no_python_in_the_plan(spark, small_dir, query):

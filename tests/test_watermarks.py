@@ -9,10 +9,11 @@ from marketgraph.plans import activity
 from marketgraph.plans import watermarks as wm
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
+from tests.watermark_model import watermarked_window_counts, watermarked_window_updates
 
 CASES = [
-    (wm.watermarked_window_counts, wm.STREAM_LATE_DATA_SQL),
-    (wm.watermarked_window_updates, wm.STREAM_WINDOW_UPDATES_SQL),
+    (watermarked_window_counts, wm.STREAM_LATE_DATA_SQL),
+    (watermarked_window_updates, wm.STREAM_WINDOW_UPDATES_SQL),
     (wm.watermark_dropped_contributions, wm.WATERMARK_DROPPED_CONTRIBUTIONS_SQL),
     (wm.stream_batch_progress, wm.STREAM_BATCH_PROGRESS_SQL),
 ]
@@ -30,7 +31,7 @@ def test_kept_plus_dropped_is_the_unwatermarked_count(spark, small_dir):
         return df.select(F.col("window_start").alias(f"ws_{value}"),
                          F.coalesce("action_type", F.lit("<null>")).alias(f"a_{value}"), value)
 
-    kept = keyed(wm.watermarked_window_counts(spark, small_dir), "event_count")
+    kept = keyed(watermarked_window_counts(spark, small_dir), "event_count")
     dropped = keyed(wm.watermark_dropped_contributions(spark, small_dir), "dropped")
     full = keyed(activity.window_action_counts(spark, small_dir).withColumnRenamed("event_count", "full"), "full")
     j = (full.join(kept, (F.col("ws_full") == F.col("ws_event_count")) & (F.col("a_full") == F.col("a_event_count")),
@@ -39,3 +40,11 @@ def test_kept_plus_dropped_is_the_unwatermarked_count(spark, small_dir):
          .where(F.coalesce("event_count", F.lit(0)) + F.coalesce("dropped", F.lit(0)) != F.col("full")))
     assert j.count() == 0
     assert dropped.count() > 0
+
+
+@pytest.mark.parametrize("query", [wm.watermark_dropped_contributions, wm.stream_batch_progress], ids=lambda f: f.__name__)
+def test_events_are_aggregated_before_they_are_shuffled(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    for i, line in enumerate(plan):
+        if "Exchange hashpartitioning" in line:
+            assert "Aggregate" in plan[i + 1] or "Aggregate" in plan[i + 2] or "Window" in plan[i + 2], line
