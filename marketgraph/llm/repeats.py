@@ -49,7 +49,10 @@ def runs(codes: np.ndarray, ends: np.ndarray, width: int, gram: int, most: int =
     place = ragged(ends[:-1], count)
     least = window_least(grams, width - gram + 1)[place]
     text, start, leaves = np.repeat(np.arange(len(count)), count), steps(count), grams[place] == least
-    first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (start[1:] % most == 0)]))
+    first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (start[1:] == 0)]))
+    size = np.diff(first, append=len(least))
+    cuts = -(-size // most)  # counted from where a run begins, so that equal passages are cut alike wherever they lie
+    first = np.repeat(first, cuts) + steps(cuts) * most
     size = np.diff(first, append=len(least))
     leaves[first + size - 1] = False  # where the minimiser leaves the window and the next one has it still
     return text[first], start[first], size, least[first].view(np.int64), np.logical_or.reduceat(leaves, first)
@@ -85,16 +88,18 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
         at = TaskContext.get().partitionId() << 40  # tells repeated rows apart
         for batch in pieces(batches, most=1 << 20):
             text, start, count, key, twice = runs(*kind.codes(batch.column("text")), width, kind.gram)
+            run = np.stack([batch.column("id").to_numpy()[text], at + np.arange(len(text)), start, count, twice], 1)
             yield pa.RecordBatch.from_arrays([
-                pa.array(key), batch.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)),
-                pa.array(count.astype(np.int32)), pa.array(at + np.arange(len(text))), pa.array(twice)],
-                ["key", "id", "start", "n", "row", "twice"])
+                pa.array(key), pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * 5), pa.array(run.ravel()))], ["key", "run"])
             at += len(text)
 
-    found = docs.mapInArrow(find, "key long, id long, start int, n int, row long, twice boolean")
-    other = found.select(F.col("key").alias("same"), F.col("id").alias("other_id"), F.col("row").alias("other_row"))
-    differs = F.col("id") != F.col("other_id") if kind.other_text else (F.col("row") != F.col("other_row")) | F.col("twice")
-    met = stored(found.join(other, (F.col("key") == F.col("same")) & differs, "left_semi").drop("row", "twice"), "repeated-minimisers")
+    # Both sides of the join have the same two columns, so the runs are found and shuffled once.
+    found = docs.mapInArrow(find, "key long, run array<long>")
+    ids, row, start, count, twice = (F.get("one.run", F.lit(i)) for i in range(5))
+    differs = ids != F.get("two.run", F.lit(0)) if kind.other_text else (row != F.get("two.run", F.lit(1))) | (twice == 1)
+    met = found.alias("one").join(found.alias("two"), (F.col("one.key") == F.col("two.key")) & differs, "left_semi").select(
+        "key", ids.alias("id"), start.cast("int").alias("start"), count.cast("int").alias("n"))
+    met = stored(met, "repeated-minimisers")
     sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > bucket)
     large = stored(sizes.select("key"), "large-buckets")
 
