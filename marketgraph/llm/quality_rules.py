@@ -42,22 +42,12 @@ def _repeated(words: Column, width: int = 3) -> Column:
     return F.when(F.size(words) < width, F.lit(0).cast("long")).otherwise(count(words))
 
 
-def common_words(docs: DataFrame, most: int = 32, least_share: float = 0.005) -> tuple[DataFrame, list[str]]:
-    """(lang, common) with the most frequent words of each language, and those of all languages.
-
-    A language with a list of its own has at least ``least_share`` of all words that repeat, so
-    there are at most 1 / least_share of them.
-    """
-    words = docs.select("lang", F.explode(F.split(F.coalesce("text", F.lit("")), SPACE)).alias("word")).where("word != ''")
-    counts = stored(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "word-counts")
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    everything = sizes.agg(F.sum("total")).first()[0] or 0
-    large = sizes.where(F.col("lang").isNotNull() & (F.col("total") >= everything * least_share)).select("lang")
-    ranked = counts.join(F.broadcast(large), "lang").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))).where(F.col("rank") <= most)
-    own = ranked.groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"]).alias("common"))
-    pooled = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return own, [r["word"] for r in pooled.collect()]
+def common_words(docs: DataFrame, most: int = 32) -> DataFrame:
+    """(lang, common) with the most frequent words of each language, of those found twice or more."""
+    words = docs.where("lang IS NOT NULL").select("lang", F.explode(F.split(F.coalesce("text", F.lit("")), SPACE)).alias("word")).where("word != ''")
+    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))).where(F.col("rank") <= most)
+    return ranked.groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"]).alias("common"))
 
 
 def text_counts(docs: DataFrame, common: Column) -> DataFrame:
@@ -107,14 +97,13 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     windows. Of the others, a text is dropped if its character classes lie further than
     ``class_limit`` from its language's, or its word usage further than ``word_limit``. Short texts have
     unsteady histograms: under ``least_chars`` or ``least_words`` that distance is null and rejects nothing.
-    Texts without a language, or of a rare one, are held against all languages. Repeated rows are
-    judged one by one; an empty table gives an empty result.
+    Every language has histograms of its own, however rare it is. A text whose language isn't given has
+    none to be held against: both distances are null. Repeated rows are judged one by one; an empty table
+    gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    own, pooled = common_words(docs, common)
-    pooled = F.array(*map(F.lit, pooled)).cast("array<string>")
-    docs = docs.join(F.broadcast(own), "lang", "left").withColumn("reference", F.when(F.col("common").isNotNull(), F.col("lang")))
-    counts = stored(text_counts(docs, F.coalesce("common", pooled)).drop("common"), "text-counts")
+    docs = docs.join(F.broadcast(common_words(docs, common)), "lang", "left")
+    counts = stored(text_counts(docs, F.coalesce("common", F.array().cast("array<string>"))).drop("common"), "text-counts")
 
     def share(x: Column) -> Column:
         return let(F.aggregate(x, F.lit(0).cast("long"), lambda a, b: a + b), lambda n: F.transform(x, lambda v: v / F.greatest(n, F.lit(1))))
@@ -122,13 +111,12 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def summed(name: str, n: int) -> Column:
         return share(F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(n)])).alias(f"all_{name}")
 
-    totals = counts.groupBy("reference").agg(summed("classes", len(CLASSES)), summed("usage", common + 1))
-    totals = totals.withColumnRenamed("reference", "held")  # one row a language list and one for the rest
-    scored = counts.join(F.broadcast(totals), F.col("reference").eqNullSafe(F.col("held")), "left")
+    totals = counts.where("lang IS NOT NULL").groupBy("lang").agg(summed("classes", len(CLASSES)), summed("usage", common + 1))
+    scored = counts.join(F.broadcast(totals), "lang", "left")
     far = lambda name: divergence(share(F.col(name)), F.slice(F.col(f"all_{name}"), F.lit(1), F.size(name)))
     scored = scored.withColumns({
-        "class_distance": F.when(F.col("word_chars") >= least_chars, far("classes")),
-        "word_distance": F.when(F.col("n_words") >= least_words, far("usage")),
+        "class_distance": F.when(F.col("lang").isNotNull() & (F.col("word_chars") >= least_chars), far("classes")),
+        "word_distance": F.when(F.col("lang").isNotNull() & (F.col("n_words") >= least_words), far("usage")),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))})
     odd = F.coalesce(F.col("class_distance") > class_limit, F.lit(False)) | F.coalesce(F.col("word_distance") > word_limit, F.lit(False))
     return scored.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

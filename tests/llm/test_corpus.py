@@ -121,6 +121,18 @@ def test_divergence_tells_other_usage(spark):
     assert [round(r[0], 6) for r in rows.select(quality_rules.divergence(rows.p, rows.q)).collect()] == [0.0, 1.0]
 
 
+def test_clean_texts_of_rare_and_missing_languages_are_kept(spark):
+    draw = random.Random(11)  # made-up languages: each has its own frequent words
+    def text(lang: str) -> str:
+        return " ".join(draw.choice([f"{lang}{draw.randrange(8)}", f"{lang}{draw.randrange(10_000)}x"]) for _ in range(150))
+    langs = ["big"] * 900 + ["rare"] * 3 + ["other"] * 2
+    rows = [(i, text(lang), None if i < 5 else lang) for i, lang in enumerate(langs)]
+    rows.append((len(rows), "# | # | " * 10 + " ".join(f"{i}#|" for i in range(150)), "big"))
+    found = by_id(quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert [i for i, r in found.items() if not r["kept"]] == [len(rows) - 1]
+    assert all((r["word_distance"] is None, r["class_distance"] is None) == (i < 5, i < 5) for i, r in found.items())
+
+
 def test_exact_duplicates(docs, texts):
     groups = defaultdict(list)
     for i, text in enumerate(texts):
