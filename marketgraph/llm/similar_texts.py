@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketgraph.llm.common import documents, hash_sequences, hash_strings, mix, pieces, split_words, stored, whole_groups, with_group
 from marketgraph.llm.repeats import identity
 from marketgraph.operators.components import connected_components
+from marketgraph.operators.spread import join_spread
 
 #: Texts in a block; a group's blocks are compared two by two.
 BLOCK = 512
@@ -66,6 +67,71 @@ def roots(n: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         root = new
 
 
+def sketch_roots(sketches: np.ndarray, near: float) -> np.ndarray:
+    """The first member of each row's component, where rows of which a share of ``near`` agrees are linked."""
+    root, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        todo = [first]
+        while todo and len(left):
+            like = (sketches[left] == sketches[todo.pop()]).mean(1) >= near
+            root[left[like]] = first
+            todo += left[like].tolist()
+            left = left[~like]
+    return root
+
+
+def bytes_table(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Binary values of one length as the rows of a table."""
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)
+
+
+def similar_sketches(entries: DataFrame, near: float, most: int = BLOCK) -> DataFrame:
+    """(src, dst): links that join all texts of a bucket whose sketches agree by ``near``, directly or over others.
+
+    ``entries`` has key, id and sketch. A task gives at most one link for each text of a bucket. In a bucket of over
+    ``most`` texts, those like its first text are linked to it, each by itself. The others are dealt into blocks, and
+    each block meets every other block of the bucket, so that no two texts go uncompared unless both are like the first.
+    """
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "key", "sketch", 1 << 20):
+            keys, ids = (table.column(c).to_numpy() for c in ("key", "id"))
+            sketches, root = bytes_table(table.column("sketch")), ids.copy()
+            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                root[a:b] = ids[a:b][sketch_roots(sketches[a:b], near)]
+            own = root != ids
+            yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(root[own])], ["src", "dst"])
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return rows.select("key", "id", "sketch").repartition("key").sortWithinPartitions("key", "id").mapInArrow(link, "src long, dst long")
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                like = (bytes_table(batch.column("sketch")) == bytes_table(batch.column("model"))).mean(1) >= near
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "id", "sketch", "first")), pa.array(like)],
+                                                 ["key", "id", "sketch", "first", "like"])
+
+    large = stored(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where(F.col("n") > most).drop("n"), "large-buckets")
+    if large.isEmpty():
+        return linked(entries).distinct()
+    models = large.join(entries.select("key", F.col("id").alias("first"), F.col("sketch").alias("model")), ["key", "first"])
+    judged = stored(join_spread(entries, models, ["key"], F.col("id")).select("key", "id", "sketch", "first", "model")
+                    .mapInArrow(judge, "key long, id long, sketch binary, first long, like boolean"), "judged-sketches")
+    blocks = lambda like: F.ceil(F.count(F.when(F.col("like") == like, 1)) / most).cast("int")
+    sizes = judged.groupBy("key").agg(blocks(True).alias("done"), blocks(False).alias("open")).where("open > 0")
+    other = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = F.pmod(F.hash("id"), F.when(F.col("like"), F.col("done")).otherwise(F.col("open")))
+    with_done = F.transform(other("done"), lambda b: F.xxhash64("key", F.lit("done"), own, b))
+    with_open = F.transform(other("open"), lambda b: F.xxhash64("key", F.lit("open"), F.least(own, b), F.greatest(own, b)))
+    dealt = join_spread(judged, sizes, ["key"], F.col("id")).select("id", "sketch", F.explode(
+        F.when(F.col("like"), F.transform(other("open"), lambda b: F.xxhash64("key", F.lit("done"), b, own)))
+        .otherwise(F.concat(with_done, with_open))).alias("key"))
+    return (linked(entries.join(large, "key", "left_anti")).unionByName(linked(dealt))
+            .unionByName(judged.where("like AND id != first").select(F.col("id").alias("src"), F.col("first").alias("dst"))).distinct())
+
+
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two sets share."""
     values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
@@ -126,25 +192,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     met = entries.join(other, (F.col("key") == F.col("same")) & (F.col("id") != F.col("other")), "left_semi")
     met = met.groupBy("id").agg(F.collect_list("key").alias("keys")).join(signed.select("id", "sketch").dropDuplicates(["id"]), "id")
 
-    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key", "sketch", 1 << 20):
-            keys, ids = (table.column(c).to_numpy() for c in ("key", "id"))
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(keys), -1)
-            src, dst = [], []
-            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                left = np.arange(a, b)
-                while len(left) > 1:  # all that is like the first joins it
-                    same = (sketch[left[1:]] == sketch[left[0]]).mean(1)
-                    src.append(ids[left[1:][same >= near]])
-                    dst.append(np.full(int((same >= near).sum()), ids[left[0]]))
-                    # Distances add up at most: what is like a text this close to the first is like the first too.
-                    left = left[1:][same < (1 + similarity) / 2]
-            if src:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
-
-    links = (met.select("id", "sketch", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "id")
-             .mapInArrow(link, "src long, dst long").distinct())
+    met = stored(met.select("id", "sketch", "keys"), "shared-prefixes")
+    links = similar_sketches(met.select("id", "sketch", F.explode("keys").alias("key")), near)
     links = stored(links, "similar-sketches")
     ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
     found = stored(connected_components(ends, links), "similar-groups")

@@ -283,6 +283,27 @@ def test_similar_texts(docs, texts):
         assert (found[i]["class_id"], found[i]["n_links"]) == (min(reached), len(others))
 
 
+def test_large_buckets_of_sketches_lose_no_text(spark):
+    """Sketches alike by 0.6 to 0.9 give a link a text, not one a pair; chains hold across blocks."""
+    draw = np.random.default_rng(2)  # made-up sketches
+    base, chain = draw.integers(0, 256, (2, 80)).astype(np.uint8)
+    rows = []
+    for i in range(300):
+        own = base.copy()
+        own[draw.choice(80, 12, replace=False)] = draw.integers(0, 256, 12)
+        rows.append((1, i, own.tobytes()))
+    for i in range(300, 360):  # each agrees with the next by 0.8, but not with those further on
+        chain = chain.copy()
+        chain[draw.choice(80, 16, replace=False)] = draw.integers(0, 256, 16)
+        rows.append((1, i, chain.tobytes()))
+    entries = spark.createDataFrame(rows, "key long, id long, sketch binary")
+    for most, limit in ((1000, 358), (16, 300 * 5 + 60 * 23)):  # a link for each text in each block it is in
+        links = [(r["src"], r["dst"]) for r in similar_texts.similar_sketches(entries, 0.58, most).collect()]
+        root = similar_texts.roots(360, *np.array(links).T)
+        assert root.tolist() == [0] * 300 + [300] * 60
+        assert len(links) <= limit
+
+
 def test_prefix_length_reaches_the_recall():
     length = similar_texts.prefix_length(20, 8, 0.8, 0.9999)
     assert 1 - (1 - 0.8 ** length) ** 20 >= 0.9999 > 1 - (1 - 0.8 ** (length + 1)) ** 20
