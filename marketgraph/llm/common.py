@@ -29,6 +29,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number ``row_key`` that no two rows share, also where ids repeat or are missing."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+
+
+def row_order(id_col: str = "doc_id") -> Column:
+    """Orders rows by id, those without one last, then by ``row_key``; no two rows are equal."""
+    return F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "row_key")
+
+
 def with_group(rows: DataFrame, keys: list[str], spread: Column, partial: dict[str, Column],
                merge: dict[str, Callable[[str], Column]], salts: int = 256) -> DataFrame:
     """``rows`` with aggregates of their group added, safe for groups of any size.

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import documents, hash_sequences, hash_strings, pieces, split_words, stored, text_bytes
+from marketgraph.llm.common import documents, hash_sequences, hash_strings, pieces, split_words, stored, text_bytes, with_row_keys
 from marketgraph.sources.tables import read_table
 
 FEATURES = ["words", "word_length", "distinct_words", "repeated_pairs", "capitals", "digits", "marks", "symbols", "bars", "line_length"]
@@ -71,17 +71,18 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, x): the statistics of each row's text."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """(id, row, x): the statistics of each row's text. ``row`` is the number in ``row_col``, null without one."""
+    row = F.col(row_col) if row_col else F.lit(None)
+    docs = docs.select(F.col(id_col).alias("id"), row.cast("long").alias("row"), F.col(text_col).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             x = text_statistics(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(
-                pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(FEATURES)), pa.array(x.ravel()))], ["id", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.ListArray.from_arrays(
+                pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(FEATURES)), pa.array(x.ravel()))], ["id", "row", "x"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, x array<double>")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, row long, x array<double>")
 
 
 def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
@@ -115,13 +116,14 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-    """(id, held_out, score, predicted) of every row: how likely it is of good quality.
+def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.3,
+                   row_col: str | None = None) -> DataFrame:
+    """(id, held_out, score, predicted) of every row: how likely it is of good quality. With ``row_col``, that column too.
 
     ``labels`` has the id and ``quality``. Only the text decides a score; null and empty texts get one too. Repeated rows
     get the same score. Without any labels all rows score the same.
     """
-    rows = stored(statistics(docs, id_col, text_col), "text-statistics")
+    rows = stored(statistics(docs, id_col, text_col, row_col), "text-statistics")
     known = labels.where(~held_out(id_col)).select(F.col(id_col).alias("id"), F.col("quality").alias("label"))
     model = fit(rows.join(known, "id"))
 
@@ -131,7 +133,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return pd.Series(model.score(np.array(x.to_list()).reshape(-1, len(FEATURES))))
 
     scored = rows.withColumn("score", score("x"))
-    return scored.select(F.col("id").alias(id_col), held_out("id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    row = [F.col("row").alias(row_col)] if row_col else []
+    return scored.select(*row, F.col("id").alias(id_col), held_out("id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,5 +144,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without those the classifier rejects."""
-    bad = quality_scores(docs, read_table(spark, folder, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    bad = quality_scores(rows, read_table(spark, folder, "labels"), row_col="row_key").where("predicted = 0").select("row_key")
+    return rows.join(bad, "row_key", "left_anti").select(*docs.columns)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import documents, ragged, text_bytes
+from marketgraph.llm.common import documents, ragged, text_bytes, with_row_keys
 from marketgraph.llm.repeats import Elements, identity, repeated_spans, without
 from marketgraph.llm.suffix_array import common_prefixes, suffix_array
 
@@ -85,8 +85,9 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_substrings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with repeated strings cut out of their texts; n_chars follows the text."""
-    kept = repeated_substrings(docs).where("n_removed > 0").select(
-        "doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
+    rows = with_row_keys(docs)
+    kept = repeated_substrings(rows, "row_key").where("n_removed > 0").select(
+        "row_key", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
     text = F.coalesce(F.regexp_replace("rest", "\uFFFD", ""), "text")  # without the halves of characters that were cut in two
-    return docs.join(kept, "doc_id", "left").withColumn("text", text).withColumn(
+    return rows.join(kept, "row_key", "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from marketgraph.llm import (
     exact_dedup, packing, passage_dedup, quality_classifier, quality_rules, similar_texts, substring_dedup, tokens, training_order, warc,
 )
+from marketgraph.llm.common import stored
 from marketgraph.llm.repeats import Elements, repeated_spans
 from marketgraph.llm.suffix_array import common_prefixes, suffix_array
 from marketgraph.session import work_dir
@@ -143,6 +144,21 @@ def test_exact_duplicates(docs, texts):
             assert (found[i]["keep_id"], found[i]["group_size"], found[i]["kept"]) == (min(group)[1], len(group), i == min(group)[1])
 
 
+def test_stages_keep_one_of_repeated_rows_and_judge_those_without_an_id(spark, tmp_path):
+    draw = random.Random(4)  # made-up texts
+    one, two, three = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(100)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (7, three + " end")]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (exact_dedup.drop_duplicates, similar_texts.one_of_each, substring_dedup.cut_substrings):
+        table = stored(stage(spark, table, ""), "stage")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in table.collect()) == sorted([(1, one), (0, two), (7, three + " end")])
+    bad = " ".join("".join(draw.choices("ABCDEFGH", k=4)) + "!!" for _ in range(90))
+    rows = [(i, bad if i % 3 == 0 else " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(100))) for i in range(60)]
+    spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in rows], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    table = spark.createDataFrame([*rows, (None, bad), (None, one)], "doc_id long, text string")
+    assert [r["text"] for r in quality_classifier.keep_good(spark, table, str(tmp_path)).where("doc_id IS NULL").collect()] == [one]
+
+
 def test_tokens_equal_the_librarys(docs, texts, vocabulary, library):
     found = by_id(tokens.encode_texts(docs, vocabulary))
     for i, text in enumerate(texts):
