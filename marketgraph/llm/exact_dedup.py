@@ -13,7 +13,8 @@ def normalised(text: str = "text"):
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACE, "")
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256,
+                     digest_col: str | None = None) -> DataFrame:
     """(id, keep_id, group_size, kept) of every row: which of the texts that are equal but for white space stays.
 
     Rows are grouped by the length of the normalised text, those left with a partner by a
@@ -21,6 +22,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hashed in full. The row with the longest original text, then the smallest id, stays. Null
     texts equal empty ones. Of rows repeated with their id, all have the same ``keep_id`` and
     ``kept``. A null id counts as larger than all others. An empty table gives an empty result.
+    With ``digest_col``, that column has the SHA-256 of each row's normalised text.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     norm, whole = normalised(), {"n": F.count(F.lit(1))}
@@ -30,22 +32,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     met = with_group(met, ["length", "start"], F.col("id"), whole, add).where("n > 1")
     again = met.select(F.col("id").alias("met")).distinct().withColumn("again", F.lit(True))
     read = docs.join(again, F.col("id").eqNullSafe(F.col("met")), "left")
+    digest = [F.sha2(norm, 256).alias("digest")] if digest_col else []
     hashed = stored(read.select(
-        "id", F.length(F.coalesce("text", F.lit(""))).alias("chars"),
+        "id", *digest, F.length(F.coalesce("text", F.lit(""))).alias("chars"),
         F.when(F.col("again"), F.sha2(norm, 256)).otherwise(F.concat_ws(" ", F.length(norm), F.xxhash64(F.substring(norm, 1, prefix)))).alias("same"),
     ), "text-hashes")
     first = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("id").isNull().alias("none"), "id"))
     grouped = with_group(hashed, ["same"], F.col("id"), {"first": first, "group_size": F.count(F.lit(1))},
                          {"first": lambda n: F.min(n), "group_size": lambda n: F.sum(n)})
     return grouped.select(F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
-                          (F.col("id").eqNullSafe(F.col("first.id"))).alias("kept"))
+                          (F.col("id").eqNullSafe(F.col("first.id"))).alias("kept"), *[F.col("digest").alias(digest_col) for _ in digest])
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy that stays, its group's size and the SHA-256 of its normalised text."""
-    docs = documents(spark, folder)
-    digests = docs.select("doc_id", F.sha2(normalised(), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(documents(spark, folder), digest_col="text_sha256")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

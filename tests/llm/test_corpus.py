@@ -144,6 +144,13 @@ def test_exact_duplicates(docs, texts):
             assert (found[i]["keep_id"], found[i]["group_size"], found[i]["kept"]) == (min(group)[1], len(group), i == min(group)[1])
 
 
+def test_duplicate_documents_gives_every_row_once(spark, strange, tmp_path):
+    strange.write.parquet(f"{tmp_path}/documents.parquet")
+    found = exact_dedup.duplicate_documents(spark, str(tmp_path)).collect()
+    digest = lambda text: hashlib.sha256("".join(words(text)).encode()).hexdigest()
+    assert sorted((r["doc_id"] or 0, r["text_sha256"]) for r in found) == sorted((r["doc_id"] or 0, digest(r["text"])) for r in strange.collect())
+
+
 def test_stages_keep_one_of_repeated_rows_and_judge_those_without_an_id(spark, tmp_path):
     draw = random.Random(4)  # made-up texts
     one, two, three = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(100)) for _ in range(3))
