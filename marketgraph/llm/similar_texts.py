@@ -1,8 +1,7 @@
-"""Near-duplicate texts: a Jaccard join on word shingles with a MinHash LSH forest and exact verification.
+"""Near-duplicate texts: a Jaccard join on word shingles with banded MinHash LSH and exact verification.
 
-Each tree of the forest is a prefix trie of one part of the signatures, kept as a sorted table of prefixes. The prefixes that
-must match are shortened until pairs at the wanted similarity are found with the wanted probability.
-Texts that meet in a tree and have similar sketches form groups; within a group every pair is compared exactly.
+Each text's signature falls into bands of one fixed length, the longest with which pairs at the wanted similarity share
+a band with the wanted probability. Texts that share a band and have similar sketches form groups; within a group every pair is compared exactly.
 """
 
 from __future__ import annotations
@@ -186,7 +185,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = stored(groups.select("id", "rep", "copies"), "equal-sets")
     reps = groups.where("id = rep").select("id", "copies").distinct()
 
-    # Trees: entries whose prefix another text has too, with their sketches.
+    # Bands: entries whose band another text has too, with their sketches.
     entries = signed.join(reps, "id", "left_semi").dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
     other = entries.select(F.col("key").alias("same"), F.col("id").alias("other"))
     met = entries.join(other, (F.col("key") == F.col("same")) & (F.col("id") != F.col("other")), "left_semi")
