@@ -22,10 +22,15 @@ from marketgraph.operators.spread import join_spread
 from marketgraph.sources.tables import read_table
 
 
-def comparable(vector: Column) -> Column:
-    """Whether a vector has a direction: it is there, not all zero, and no component is null, infinite or not a number."""
-    numbers = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(numbers & F.exists(vector, lambda x: x != 0), F.lit(False))
+def finite(vector: Column) -> Column:
+    """Whether a vector is there and no component is null, infinite or not a number."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def of_one_length(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, with null in place of each ``vector`` that is empty or of another length than most."""
+    usual = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return stored(rows.withColumn("vector", F.when(F.size("vector") == (usual["n"] if usual else 0), F.col("vector"))), "vectors")
 
 
 def vector_table(values: pa.Array) -> np.ndarray:
@@ -174,9 +179,7 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     """
     spark = table.sparkSession
     rows = table.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    rows = rows.withColumn("vector", F.when(comparable(F.col("vector")), F.col("vector")))
-    usual = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = stored(rows.withColumn("vector", F.when(F.size("vector") == (usual["n"] if usual else 0), F.col("vector"))), "vectors")
+    rows = of_one_length(rows.withColumn("vector", F.when(finite(F.col("vector")) & F.exists("vector", lambda x: x != 0), F.col("vector"))))
     distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     count = nodes.count()
