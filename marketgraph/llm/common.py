@@ -29,9 +29,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a number ``row_key`` that no two rows share, also where ids repeat or are missing."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+def unused(docs: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as it takes to differ from all columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """``docs``, stored, with a number that no two rows share, also where ids repeat or are missing.
+
+    Also gives that table's (row_key, doc_id, text) alone, on which to decide about the rows, and what the number is called in the whole table.
+    """
+    key = unused(docs, "row_key")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+    return rows, rows.select(F.col(key).alias("row_key"), "doc_id", "text"), key
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``docs``, whose rows ``key`` numbers, without those whose ``row_key`` is in ``dropped``, and without the number."""
+    return docs.join(dropped.select(F.col("row_key").alias(key)), key, "left_anti").drop(key)
 
 
 def row_order(id_col: str = "doc_id") -> Column:
@@ -131,16 +149,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def hash_strings(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, from its bytes and its length."""
+def hash_strings(values: pa.Array, piece: int = 1 << 20) -> np.ndarray:
+    """A 64-bit hash of each string, from its bytes and its length. ``piece`` bytes are worked on at a time, also of one long string."""
     data, ends = text_bytes(values)
-    lengths = np.diff(ends)
+    lengths, power = np.diff(ends), 0x9E3779B97F4A7C15
     out = lengths.astype(np.uint64)
-    if len(data):
-        powers = np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64).cumprod(dtype=np.uint64)
-        terms = (data.astype(np.uint64) + np.uint64(1)) * powers[steps(lengths)]
-        full = lengths > 0
-        out[full] += np.add.reduceat(terms, ends[:-1][full])
+    powers = np.full(min(int(lengths.max(initial=0)), piece), power, np.uint64).cumprod(dtype=np.uint64)
+    for start in range(0, len(data), piece):
+        stop = min(start + piece, len(data))
+        first, last = int(np.searchsorted(ends, start, "right")) - 1, int(np.searchsorted(ends, stop, "left"))
+        cuts = np.clip(ends[first:last + 1], start, stop)
+        own = np.diff(cuts)
+        terms = (data[start:stop].astype(np.uint64) + np.uint64(1)) * powers[steps(own)]
+        terms[:own[0]] *= np.uint64(pow(power, int(start - ends[first]), 1 << 64))  # the string may have begun in an earlier piece
+        full = own > 0
+        out[first:last][full] += np.add.reduceat(terms, (cuts[:-1] - start)[full])
     return mix(out)
 
 

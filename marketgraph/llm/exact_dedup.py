@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import SPACE, documents, row_order, stored, with_group, with_row_keys
+from marketgraph.llm.common import SPACE, documents, row_order, stored, with_group, with_row_keys, without_rows
 
 
 def normalised(text: str = "text"):
@@ -51,6 +51,6 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without those that only repeat another; one row of each group stays, whatever its id."""
-    rows = with_row_keys(docs)
+    whole, rows, key = with_row_keys(docs)
     dropped = exact_duplicates(rows.withColumn("row", row_order()), "row").where("NOT kept").select("row.row_key")
-    return rows.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    return without_rows(whole, dropped, key)

@@ -180,7 +180,8 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     spark = table.sparkSession
     rows = table.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     rows = of_one_length(rows.withColumn("vector", F.when(finite(F.col("vector")) & F.exists("vector", lambda x: x != 0), F.col("vector"))))
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("key", F.xxhash64("vector"))
+    distinct = rows.where("vector IS NOT NULL").groupBy("key", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     count = nodes.count()
     known = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow().column("vector").combine_chunks()
@@ -194,9 +195,10 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         facts = nodes.join(links, "node", "left").join(groups.select(F.col("id").alias("node"), "component"), "node", "left")
         facts = facts.withColumn("component", F.coalesce("component", "node"))
         least = facts.groupBy("component").agg(F.min("first").alias("component_id"))
-        facts = facts.join(least, "component").select("vector", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        facts = facts.join(least, "component").select("node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         alone = rows.where("vector IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")).unionByName(
-            join_spread(rows.where("vector IS NOT NULL"), facts, ["vector"], F.col("id")).select("id", "n_links", "component_id"))
+            join_spread(rows.join(nodes.select("key", "vector", "node"), ["key", "vector"]).select("id", "node"), facts, ["node"], F.col("id"))
+            .select("id", "n_links", "component_id"))
     return alone.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import documents, hash_sequences, hash_strings, pieces, split_words, stored, text_bytes, with_row_keys
+from marketgraph.llm.common import documents, hash_sequences, hash_strings, pieces, split_words, stored, text_bytes, with_row_keys, without_rows
 from marketgraph.sources.tables import read_table
 
 FEATURES = ["words", "word_length", "distinct_words", "repeated_pairs", "capitals", "digits", "marks", "symbols", "bars", "line_length"]
@@ -25,8 +25,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     for k, chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?", b"#*$%&<>@=+~^_{}[]\\/", b"|", b"\n"), 1):
         kind[list(chars)] = k
     kinds = kind[data]
-    sums = [np.concatenate([[0], np.cumsum(kinds == k, dtype=np.int64)]) for k in range(1, 7)]
-    counts = np.stack([s[ends[1:]] - s[ends[:-1]] for s in sums], 1)
+    counts = np.array([[np.count_nonzero(kinds[a:b] == k) for k in range(1, 7)] for a, b in zip(ends[:-1], ends[1:])]).reshape(-1, 6)
     size, n = np.diff(ends), np.diff(at)
     codes = hash_strings(words)
     pairs = hash_sequences(codes, 2)
@@ -77,7 +76,7 @@ def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = docs.select(F.col(id_col).alias("id"), row.cast("long").alias("row"), F.col(text_col).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=1 << 20):
             x = text_statistics(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.ListArray.from_arrays(
                 pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(FEATURES)), pa.array(x.ravel()))], ["id", "row", "x"])
@@ -144,6 +143,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without those the classifier rejects."""
-    rows = with_row_keys(docs)
+    whole, rows, key = with_row_keys(docs)
     bad = quality_scores(rows, read_table(spark, folder, "labels"), row_col="row_key").where("predicted = 0").select("row_key")
-    return rows.join(bad, "row_key", "left_anti").select(*docs.columns)
+    return without_rows(whole, bad, key)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import documents, hash_sequences, hash_strings, mix, pieces, split_words, row_order, stored, whole_groups, with_group, with_row_keys
+from marketgraph.llm.common import documents, hash_sequences, hash_strings, mix, pieces, split_words, row_order, stored, whole_groups, with_group, with_row_keys, without_rows
 from marketgraph.llm.repeats import identity
 from marketgraph.operators.components import connected_components
 from marketgraph.operators.spread import join_spread
@@ -259,8 +259,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without those that another of their class, with a smaller id, stands for."""
-    rows = with_row_keys(docs)
+    whole, rows, key = with_row_keys(docs)
     classes = similar_texts(rows, "row_key").where("n_links > 0").select("row_key", "class_id")
     classes = stored(classes.join(rows.select("row_key", row_order().alias("row")), "row_key"), "classes")
     found = with_group(classes, ["class_id"], F.col("row_key"), {"first": F.min("row")}, {"first": lambda n: F.min(n)})
-    return rows.join(found.where("row_key != first.row_key").select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    return without_rows(whole, found.where("row_key != first.row_key"), key)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import documents, ragged, text_bytes, with_row_keys
+from marketgraph.llm.common import documents, ragged, text_bytes, unused, with_row_keys
 from marketgraph.llm.repeats import Elements, identity, repeated_spans, without
 from marketgraph.llm.suffix_array import common_prefixes, suffix_array
 
@@ -55,12 +55,13 @@ def found_twice(width: int):
     return settle
 
 
-def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 200, gram: int = 64) -> DataFrame:
+def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 200, gram: int = 64,
+                        halves: bool = True) -> DataFrame:
     """Every row with the bytes left after removing all that a string of ``width`` bytes found twice covers.
 
     Texts are compared as UTF-8; the other occurrence may be in the same text or overlap. Strings are judged on
     the input and never reach from one text into another. Gives the id, n (bytes), n_removed, n_spans and ``kept``,
-    the other bytes joined. Null and short texts lose nothing. Rows repeated with their id repeat each other; different texts need different ids.
+    the other bytes joined, without ``halves`` also less what is left of characters that were cut in two. Null and short texts lose nothing. Rows repeated with their id repeat each other; different texts need different ids.
     """
     kind = Elements(width, gram, _codes, _strings, found_twice(width), other_text=False)
     docs = docs.select(F.col(id_col).alias("own"), identity(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
@@ -70,7 +71,8 @@ def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         data, out = data.tobytes(), []
         for start, end, own in zip(ends[:-1].tolist(), ends[1:].tolist(), removed):
             edges = [start, *(start + own).ravel().tolist(), end]
-            out.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            parts = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            out.append(b"".join(parts if halves else [p.decode("utf-8", "ignore").encode() for p in parts]))
         return pa.array(out, pa.binary())
 
     found = repeated_spans(docs, kind)
@@ -85,9 +87,9 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_substrings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with repeated strings cut out of their texts; n_chars follows the text."""
-    rows = with_row_keys(docs)
-    kept = repeated_substrings(rows, "row_key").where("n_removed > 0").select(
-        "row_key", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
-    text = F.coalesce(F.regexp_replace("rest", "\uFFFD", ""), "text")  # without the halves of characters that were cut in two
-    return rows.join(kept, "row_key", "left").withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    whole, rows, key = with_row_keys(docs)
+    rest = unused(whole, "rest")
+    kept = repeated_substrings(rows, "row_key", halves=False).where("n_removed > 0").select(
+        F.col("row_key").alias(key), F.col("kept").cast("string").alias(rest))
+    return whole.join(kept, key, "left").withColumn("text", F.coalesce(rest, "text")).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*[F.col(f"`{c}`") for c in docs.columns])
