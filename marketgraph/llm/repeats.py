@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from marketgraph.llm.common import hash_sequences, pieces, ragged, steps, stored, whole_groups, window_least, with_group
 
@@ -171,6 +172,6 @@ def without(docs: DataFrame, found: DataFrame, size: Callable[[pa.Array], np.nda
                 pa.array([int((p[:, 1] - p[:, 0]).sum()) for p in removed], pa.int64()), pa.array([len(p) for p in removed], pa.int64()),
                 keep(batch.column("text"), removed)], [*names, "n", "n_removed", "n_spans", "kept"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds)
+    schema = StructType([*kinds.fields, *[StructField(c, LongType()) for c in ("n", "n_removed", "n_spans")], StructField("kept", BinaryType())])
     # The condition holds for all rows; with it, the texts are shuffled as for repeated_spans and need not be again.
-    return docs.where(F.col("id").isNotNull()).join(found, "id", "left").mapInArrow(cut, f"{columns}, n long, n_removed long, n_spans long, kept binary")
+    return docs.where(F.col("id").isNotNull()).join(found, "id", "left").mapInArrow(cut, schema)

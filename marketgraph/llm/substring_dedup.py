@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm.common import documents, ragged, text_bytes, unused, with_row_keys
+from marketgraph.llm.common import documents, ragged, text_bytes, with_row_keys
 from marketgraph.llm.repeats import Elements, identity, repeated_spans, without
 from marketgraph.llm.suffix_array import common_prefixes, suffix_array
 
@@ -55,17 +55,11 @@ def found_twice(width: int):
     return settle
 
 
-def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 200, gram: int = 64,
-                        halves: bool = True) -> DataFrame:
-    """Every row with the bytes left after removing all that a string of ``width`` bytes found twice covers.
+def cut(docs: DataFrame, width: int, gram: int, halves: bool = True) -> DataFrame:
+    """``docs`` (own, id and text) with n, n_removed, n_spans and ``kept`` in place of the text, as :func:`repeated_substrings` gives them.
 
-    Texts are compared as UTF-8; the other occurrence may be in the same text or overlap. Strings are judged on
-    the input and never reach from one text into another. Gives the id, n (bytes), n_removed, n_spans and ``kept``,
-    the other bytes joined, without ``halves`` also less what is left of characters that were cut in two. Null and short texts lose nothing. Rows repeated with their id repeat each other; different texts need different ids.
+    Without ``halves``, what is left of characters that were cut in two goes too.
     """
-    kind = Elements(width, gram, _codes, _strings, found_twice(width), other_text=False)
-    docs = docs.select(F.col(id_col).alias("own"), identity(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
-
     def keep(texts: pa.Array, removed: list[np.ndarray]) -> pa.Array:
         data, ends = text_bytes(texts)
         data, out = data.tobytes(), []
@@ -75,8 +69,19 @@ def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append(b"".join(parts if halves else [p.decode("utf-8", "ignore").encode() for p in parts]))
         return pa.array(out, pa.binary())
 
-    found = repeated_spans(docs, kind)
-    return without(docs, found, lambda t: pc.fill_null(pc.binary_length(t), 0), keep).drop("id").withColumnRenamed("own", id_col)
+    found = repeated_spans(docs, Elements(width, gram, _codes, _strings, found_twice(width), other_text=False))
+    return without(docs, found, lambda t: pc.fill_null(pc.binary_length(t), 0), keep).drop("id")
+
+
+def repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 200, gram: int = 64) -> DataFrame:
+    """Every row with the bytes left after removing all that a string of ``width`` bytes found twice covers.
+
+    Texts are compared as UTF-8; the other occurrence may be in the same text or overlap. Strings are judged on
+    the input and never reach from one text into another. Gives the id, n (bytes), n_removed, n_spans and ``kept``,
+    the other bytes joined. Null and short texts lose nothing. Rows repeated with their id repeat each other; different texts need different ids.
+    """
+    docs = docs.select(F.col(id_col).alias("own"), identity(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    return cut(docs, width, gram).withColumnRenamed("own", id_col)
 
 
 def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,11 +90,14 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def cut_substrings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with repeated strings cut out of their texts; n_chars follows the text."""
-    whole, rows, key = with_row_keys(docs)
-    rest = unused(whole, "rest")
-    kept = repeated_substrings(rows, "row_key", halves=False).where("n_removed > 0").select(
-        F.col("row_key").alias(key), F.col("kept").cast("string").alias(rest))
-    return whole.join(kept, key, "left").withColumn("text", F.coalesce(rest, "text")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*[F.col(f"`{c}`") for c in docs.columns])
+def cut_substrings(spark: SparkSession, docs: DataFrame, folder: str, width: int = 200, gram: int = 64) -> DataFrame:
+    """The documents with repeated strings cut out of their texts; n_chars follows the text.
+
+    The other columns travel with the text, so no join has to bring them back.
+    """
+    whole, _, key = with_row_keys(docs)
+    others = F.struct(F.col("text").isNull().alias("none"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    rows = cut(whole.select(others.alias("own"), F.col(key).alias("id"), "text"), width, gram, halves=False)
+    text = F.when(~F.col("own.none"), F.col("kept").cast("string"))
+    made = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*[made.get(c, F.col(f"own.row.`{c}`")).alias(c) for c in docs.columns])
