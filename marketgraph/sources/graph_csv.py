@@ -19,6 +19,8 @@ null, as in common CSV tools.  All columns are read as strings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERTEX_CSV_SCHEMA = "id string, type string, label string"
@@ -44,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-class _Fs:
+class Files:
     """Minimal Hadoop file system access (works for local paths, HDFS and object stores)."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -89,7 +91,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep = keep
-        self._fs = _Fs(spark, self.root)
+        self._fs = Files(spark, self.root)
         self._published: list[int] = []
 
     def committed_ids(self) -> list[int]:
@@ -98,12 +100,13 @@ class SnapshotStore:
     def is_committed(self, batch_id: int) -> bool:
         return self._fs.exists("_commits", str(batch_id))
 
-    def publish(self, batch_id: int, vertices: DataFrame, edges: DataFrame) -> bool:
+    def publish(self, batch_id: int, vertices: DataFrame, edges: DataFrame, before_commit: Callable[[], None] = lambda: None) -> bool:
         """Write both tables of ``batch_id`` and commit them; False when already committed."""
         if self.is_committed(batch_id):
             return False
         write_csv(vertices.select("id", "type", "label"), f"{self.root}/batch={batch_id}/vertices")
         write_csv(edges.select("src", "dst", "relationship"), f"{self.root}/batch={batch_id}/edges")
+        before_commit()
         self._fs.touch("_commits", str(batch_id), text=str(batch_id))
         self._published.append(batch_id)
         self._prune()

@@ -7,23 +7,27 @@ no input is lost or counted twice.  Sinks are idempotent per batch id: a
 that is replayed after a failure rewrites the same rows.
 
 * :class:`ActivityCounts`  watermarked sliding-window counts per action,
-  emitted in update mode into a changelog with a current-value view.
+  kept in a table that shows every batch as soon as it ends.
 * :class:`GraphSnapshots`  the property graph of each micro-batch alone,
   published as a committed CSV snapshot.
 * :class:`EdgeWeights`, :class:`PurchasesByCategory`  running aggregates
-  kept in Spark's state store and emitted as a changelog.
+  kept in Spark's state store and in a table.
 * :class:`VertexTable`  a cumulative vertex table: each batch's vertices
   replace the rows of the ids they contain.
-* :class:`EventDedup`  drops repeated deliveries of an event while the
-  event time is within the watermark.
+* :class:`LandedEvents`  the events of landed JSON files, and the lines that
+  hold none.
+* :class:`Application`  counts and graph side by side, started with one call.
+* :class:`EventDedup`  drops repeated deliveries of an event that are read
+  within some time of the first.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,26 +35,33 @@ from marketgraph.functions.events import EVENT_FIELDS, EVENT_SCHEMA, PURCHASE
 from marketgraph.operators import graph as g
 from marketgraph.operators.windows import DEFAULT_SIZE_S, DEFAULT_SLIDE_S, flatten_window, grouped_window_counts
 from marketgraph.sources.graph_csv import SnapshotStore
+from marketgraph.sources.json_files import line_events
+from marketgraph.streaming.tables import BatchLog, FoldedTable
 
 DEFAULT_DELAY_S = 10
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
+def read_event_lines(spark: SparkSession, path: str, max_files: int = 10, options: dict | None = None) -> DataFrame:
+    """Stream the events of new JSON files under ``path``, at most ``max_files`` files per trigger.
+
+    Each line is a record: an object gives one row, an array of objects one row per element, any other line a row of nulls. Missing
+    and mistyped fields are null. Text timestamps without an offset are UTC. ``file_path`` is the file each row came from, ``bad_line`` the
+    exact line of a row without any usable field. A byte-order mark at the start of a file is skipped.
+    """
+    reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files).options(**(options or {}))
+    return line_events(reader.load(path).select("value", F.col("_metadata.file_path").alias("file_path")))
+
+
 def read_event_files(spark: SparkSession, path: str, fmt: str = "json", max_files: int = 10,
                      schema=EVENT_SCHEMA, options: dict | None = None) -> DataFrame:
     """Stream new event files under ``path`` with a fixed schema, at most ``max_files`` per trigger.
 
-    JSON is read in line mode: each line is a record, a line holding an array
-    of objects gives one row per element, and an unparsable line gives a row
-    of nulls.  Text timestamps without an offset are UTC.  ``file_path`` is
-    the file each row came from.
+    JSON is read as by :func:`read_event_lines`. ``file_path`` is the file each row came from.
     """
-    reader = (spark.readStream.format(fmt).schema(schema)
-              .option("maxFilesPerTrigger", max_files))
     if fmt == "json":
-        reader = reader.option("timeZone", "UTC").option("mode", "PERMISSIVE")
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
+        return read_event_lines(spark, path, max_files, options).drop("bad_line")
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files).options(**(options or {}))
     return reader.load(path).withColumn("file_path", F.col("_metadata.file_path"))
 
 
@@ -92,34 +103,22 @@ def _start(df: DataFrame, sink, checkpoint: str, trigger: dict, mode: str, name:
         return w.start()
 
 
-class _Changelog:
-    """A foreachBatch sink writing each batch's rows to ``<root>/batch_id=<id>`` (overwrite)."""
-
-    def __init__(self, root: str, shape=None):
-        self.root = root.rstrip("/")
-        self.shape = shape
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        out = self.shape(df) if self.shape else df
-        out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-
-
-def _read_changelog(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-
-
 class ActivityCounts:
     """Sliding-window action counts with an event-time watermark.
 
     Late contributions (to windows that end at or before the watermark) are
-    dropped and closed windows leave the state store.  Each trigger appends
+    dropped and closed windows leave the state store.  Each trigger writes
     the new running total of every (window, action) it changed to the
-    changelog under ``root/changelog``; :meth:`current` is the counts table.
+    counts table under ``root``, see :class:`FoldedTable`.  With ``progress``, the size of
+    the table is recorded after each batch.
     """
 
     def __init__(self, root: str, size_s: int = DEFAULT_SIZE_S, slide_s: int = DEFAULT_SLIDE_S,
-                 delay_s: int = DEFAULT_DELAY_S, run_id: str | None = None):
+                 delay_s: int = DEFAULT_DELAY_S, run_id: str | None = None, fold_every: int = 20, progress: bool = False):
         self.root = root.rstrip("/")
+        self.table = FoldedTable(self.root, ["window_start", "window_end", "action_type"],
+                                 "window_start timestamp, window_end timestamp, action_type string, event_count bigint, run_id string", fold_every)
+        self.sizes = BatchLog(f"{self.root}/sizes", "table_rows bigint, counted bigint") if progress else None
         self.size_s, self.slide_s, self.delay_s = size_s, slide_s, delay_s
         self.run_id = run_id or uuid.uuid4().hex[:16]
 
@@ -128,38 +127,38 @@ class ActivityCounts:
         timed = events.select("timestamp", "action_type").withWatermark("timestamp", f"{self.delay_s} seconds")
         return grouped_window_counts(timed, self.size_s, self.slide_s)
 
-    def _shape(self, df: DataFrame) -> DataFrame:
-        return flatten_window(df).withColumn("run_id", F.lit(self.run_id))
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        self.table.write(flatten_window(df).withColumn("run_id", F.lit(self.run_id)), batch_id)
+        if self.sizes:
+            size = F.count(F.lit(1)).alias("table_rows"), F.coalesce(F.sum("event_count"), F.lit(0)).alias("counted")
+            self.sizes.write(self.table.current(df.sparkSession, batch_id).agg(*size), batch_id)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
               name: str | None = None, state_partitions: int | None = None,
               rocksdb: bool = False) -> StreamingQuery:
-        return _start(self.counts(events), _Changelog(f"{self.root}/changelog", self._shape), checkpoint,
-                      trigger, "update", name, state_partitions, rocksdb)
+        return _start(self.counts(events), self, checkpoint, trigger, "update", name, state_partitions, rocksdb)
 
     def changelog(self, spark: SparkSession) -> DataFrame:
         """Every emitted row: batch_id, window_start, window_end, action_type, event_count, run_id."""
-        return _read_changelog(spark, f"{self.root}/changelog")
+        return self.table.changes.read(spark)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Counts table: the latest running total per (window, action).
 
         A root belongs to one checkpoint, so batch ids go on after a restart whichever run wrote them.
         """
-        return (self.changelog(spark).groupBy("window_start", "window_end", "action_type")
-                .agg(F.max_by("event_count", "batch_id").alias("event_count")))
+        return self.table.current(spark).select("window_start", "window_end", "action_type", "event_count")
+
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """(batch_id, table_rows, counted): rows and total of the counts table after each batch."""
+        return self.sizes.read(spark).select("batch_id", "table_rows", "counted")
 
     def register(self, spark: SparkSession, name: str = "action_counts") -> DataFrame:
-        """Expose the counts table as a temporary view ``name`` for SQL users.
+        """Expose the counts table as a temporary view ``name`` for SQL users, before its first batch too.
 
-        The view looks for new batches each time it is queried, and may be registered before the first one.
+        Each batch that this object writes shows in the view as soon as it ends.
         """
-        path = f"{self.root}/changelog"
-        empty = "window_start timestamp, window_end timestamp, action_type string, event_count bigint, run_id string"
-        spark.createDataFrame([], empty).write.mode("ignore").parquet(f"{path}/batch_id=-1")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT window_start, window_end, action_type, "
-                  f"max_by(event_count, batch_id) AS event_count FROM parquet.`{path}` GROUP BY window_start, window_end, action_type")
-        return spark.table(name)
+        return self.table.register(spark, name)
 
 
 class GraphSnapshots:
@@ -167,11 +166,13 @@ class GraphSnapshots:
 
     An empty batch publishes nothing, so the previous snapshot stays current;
     a batch of malformed records (all-null rows) is not empty and publishes an
-    empty graph.  Late events are included: no watermark applies.
+    empty graph.  Late events are included: no watermark applies.  The size of each
+    published graph is kept when the graph itself has been replaced.
     """
 
     def __init__(self, root: str, keep: int = 3):
         self.root = root.rstrip("/")
+        self.sizes = BatchLog(f"{self.root}/sizes", "vertices bigint, edges bigint")
         self.keep = keep
         self._store: SnapshotStore | None = None
 
@@ -189,7 +190,11 @@ class GraphSnapshots:
             if batch.isEmpty():
                 return
             vertices, edges = g.property_graph(batch)
-            store.publish(batch_id, vertices, edges)
+            counts = Observation(), Observation()
+            rows = F.count(F.lit(1)).alias("rows")
+            observed = vertices.observe(counts[0], rows), edges.observe(counts[1], rows)
+            store.publish(batch_id, *observed, before_commit=lambda: self.sizes.write(
+                batch.sparkSession.createDataFrame([tuple(c.get["rows"] for c in counts)], self.sizes.columns), batch_id))
         finally:
             batch.unpersist()
 
@@ -199,12 +204,14 @@ class GraphSnapshots:
 
 
 class _KeyedAggregate:
-    """A running aggregate in the state store, emitted in update mode as a changelog."""
+    """A running aggregate in the state store, whose changed rows each batch takes into a table."""
 
     key: list[str] = []
+    columns = ""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, fold_every: int = 20):
         self.root = root.rstrip("/")
+        self.table = FoldedTable(self.root, self.key, self.columns, fold_every)
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -212,63 +219,60 @@ class _KeyedAggregate:
     def start(self, events: DataFrame, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
               name: str | None = None, state_partitions: int | None = None,
               rocksdb: bool = False) -> StreamingQuery:
-        return _start(self.aggregate(events), _Changelog(f"{self.root}/changelog"), checkpoint, trigger,
-                      "update", name, state_partitions, rocksdb)
+        return _start(self.aggregate(events), self.table.write, checkpoint, trigger, "update", name, state_partitions, rocksdb)
 
     def changelog(self, spark: SparkSession) -> DataFrame:
-        return _read_changelog(spark, f"{self.root}/changelog")
+        return self.table.changes.read(spark)
 
 
 class EdgeWeights(_KeyedAggregate):
     """Interaction edge weights accumulated over the whole stream."""
 
     key = ["src", "dst", "relationship"]
+    columns = "src string, dst string, relationship string, weight bigint"
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return g.interaction_edges(events).groupBy(*self.key).agg(F.count("*").alias("weight"))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """src, dst, relationship, weight and the last batch that changed the edge."""
-        return (self.changelog(spark).groupBy(*self.key)
-                .agg(F.max_by("weight", "batch_id").alias("weight"), F.max("batch_id").alias("last_batch")))
+        return self.table.current(spark).withColumnRenamed("batch_id", "last_batch")
 
 
 class PurchasesByCategory(_KeyedAggregate):
     """Running purchase counts per category over the whole stream."""
 
     key = ["product_cat"]
+    columns = "product_cat string, achats bigint"
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         buys = events.where((F.col("action_type") == PURCHASE) & F.col("product_cat").isNotNull())
         return buys.groupBy("product_cat").agg(F.count("*").alias("achats"))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return self.changelog(spark).groupBy("product_cat").agg(F.max_by("achats", "batch_id").alias("achats"))
+        return self.table.current(spark).drop("batch_id")
 
 
 class VertexTable:
     """A cumulative vertex table across micro-batches.
 
-    Each batch's vertices (one per id, chosen as in the graph) are written
-    under their batch id; the table holds, per id, the row of the latest batch
-    that contained it.  Rewriting a replayed batch changes nothing.
+    Each batch's vertices (one per id, chosen as in the graph) replace the rows of the ids that they
+    contain. Rewriting a replayed batch changes nothing.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, fold_every: int = 20):
         self.root = root.rstrip("/")
+        self.table = FoldedTable(self.root, ["id"], "id string, type string, label string", fold_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        g.graph_vertices(batch).write.mode("overwrite").parquet(f"{self.root}/changelog/batch_id={batch_id}")
+        self.table.write(g.graph_vertices(batch), batch_id)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
               name: str | None = None) -> StreamingQuery:
         return _start(events, self, checkpoint, trigger, "append", name, None)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        rows = _read_changelog(spark, f"{self.root}/changelog")
-        latest = F.max_by(F.struct("type", "label"), "batch_id")
-        return (rows.groupBy("id").agg(latest.alias("v"), F.max("batch_id").alias("batch_id"))
-                .select("id", F.col("v.type").alias("type"), F.col("v.label").alias("label"), "batch_id"))
+        return self.table.current(spark)
 
 
 class EventDedup:
@@ -300,16 +304,78 @@ class EventDedup:
             return w.start()
 
 
-def start_pipeline(spark: SparkSession, landing: str, root: str, checkpoints: str, trigger: dict = DEFAULT_TRIGGER,
-                   view: str = "action_counts") -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both streams over a landing folder: the activity counts, shown as ``view``, and the graph snapshots.
+class LandedEvents:
+    """Takes the events of landed files into a table, and lines without any usable field into another.
 
-    Started again with the same folders, both go on where they stopped.
+    Both tables are written by the same pass over a batch, which a replay writes anew, so no event and no bad line is there twice.
     """
-    counts, graph = ActivityCounts(f"{root}/activity_counts"), GraphSnapshots(f"{root}/graph_snapshots")
-    events = read_event_files(spark, landing)
-    counts.register(spark, view)
-    return (counts.start(events, f"{checkpoints}/counts", trigger), graph.start(events, f"{checkpoints}/graph", trigger))
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        event = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
+        self.table = BatchLog(f"{self.root}/events", f"{event}, file_path string, bad_line string, bad boolean")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Bad lines lie in a folder of their own, so neither table reads the other's files.
+        batch.withColumn("bad", F.col("bad_line").isNotNull()).write.mode("overwrite").partitionBy("bad").parquet(
+            f"{self.table.root}/batch_id={batch_id}")
+
+    def start(self, lines: DataFrame, checkpoint: str, trigger: dict = DEFAULT_TRIGGER, name: str | None = None) -> StreamingQuery:
+        """``lines`` as :func:`read_event_lines` gives them."""
+        return _start(lines, self, checkpoint, trigger, "append", name, None)
+
+    def events(self, spark: SparkSession) -> DataFrame:
+        """Every row of every batch, those of nulls too: the event fields, file_path and batch_id."""
+        return self.table.read(spark).select(*EVENT_FIELDS, "file_path", "batch_id")
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """(batch_id, file_path, line) of every line without a usable field, so that its file can be sent again."""
+        return self.table.read(spark).where("bad").select("batch_id", "file_path", F.col("bad_line").alias("line"))
+
+
+class Application:
+    """The counting and the graph query side by side on one source of events, each with a checkpoint of its own.
+
+    Started again with the same folders, both go on where they stopped. While they run, the counts are the view ``view`` and the newest graph
+    is ``graph.store(spark).load()``.
+    """
+
+    def __init__(self, root: str, checkpoints: str, view: str = "action_counts", **counts):
+        self.checkpoints, self.view = checkpoints.rstrip("/"), view
+        self.counts, self.graph = ActivityCounts(f"{root}/activity_counts", **counts), GraphSnapshots(f"{root}/graph_snapshots")
+        self.queries: tuple[StreamingQuery, ...] = ()
+
+    def start(self, events: DataFrame, trigger: dict = DEFAULT_TRIGGER, state_partitions: int | None = None) -> Application:
+        """Start both queries; the counts can be queried at once."""
+        self.counts.register(events.sparkSession, self.view)
+        self.queries = (self.counts.start(events, f"{self.checkpoints}/counts", trigger, state_partitions=state_partitions),
+                        self.graph.start(events, f"{self.checkpoints}/graph", trigger))
+        return self
+
+    def await_end(self, poll_s: float = 1.0) -> None:
+        """Wait until either query ends, then end the other: after a failure at once, otherwise when it has taken in what is there now."""
+        while all(q.isActive for q in self.queries):
+            time.sleep(poll_s)
+        failed = [q.exception() for q in self.queries if q.exception() is not None]
+        for q in self.queries:
+            if q.isActive and not failed:
+                q.processAllAvailable()
+            q.stop()
+        failed = failed or [q.exception() for q in self.queries if q.exception() is not None]
+        if failed:
+            raise RuntimeError(f"a streaming query failed: {failed[0]}")
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """(batch_id, window_updates, vertices, edges): what each batch changed in the counts, and the size of its graph."""
+        updates = self.counts.changelog(spark).groupBy("batch_id").agg(F.count(F.lit(1)).alias("window_updates"))
+        found = updates.join(self.graph.sizes.read(spark), "batch_id", "full")
+        return found.select("batch_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("window_updates", "vertices", "edges")])
+
+
+def start_pipeline(spark: SparkSession, landing: str, root: str, checkpoints: str, trigger: dict = DEFAULT_TRIGGER,
+                   view: str = "action_counts") -> tuple[StreamingQuery, ...]:
+    """Start the :class:`Application` over a landing folder of JSON files; returns its two queries."""
+    return Application(root, checkpoints, view).start(read_event_files(spark, landing), trigger).queries
 
 
 def run_to_completion(spark: SparkSession, *queries: StreamingQuery, poll_s: int = 5) -> None:
