@@ -16,13 +16,14 @@ by the user's row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import MICROS_PER_SECOND, PURCHASE
 
 
-def _bucket(ts: str, seconds: int):
+def time_bucket(ts: str, seconds: int) -> Column:
+    """The number of the epoch-aligned stretch of ``seconds`` in which a time lies."""
     step = seconds * MICROS_PER_SECOND
     micros = F.unix_micros(F.col(ts))
     return ((micros - F.pmod(micros, F.lit(step))) / step).cast("long")
@@ -36,7 +37,7 @@ def sessions(events: DataFrame, gap_s: int = 1800) -> DataFrame:
     """
     rows = (events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
             .select("user_id", "timestamp", "product_id", "action_type",
-                    _bucket("timestamp", gap_s).alias("b")))
+                    time_bucket("timestamp", gap_s).alias("b")))
     buckets = rows.groupBy("user_id", "b").agg(
         F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.count("*").alias("n"),
         F.count(F.when(F.col("action_type") == PURCHASE, True)).alias("buys"))
@@ -64,7 +65,7 @@ def label_runs(items: DataFrame, key: str, ts: str, label: str, bucket_s: int =
     """
     elems = (items.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(label).isNotNull())
              .groupBy(key, ts, label).agg(F.count("*").alias("n"))
-             .withColumn("b", _bucket(ts, bucket_s)))
+             .withColumn("b", time_bucket(ts, bucket_s)))
     in_bucket = Window.partitionBy(key, "b").orderBy(ts, label)
     elems = elems.select(key, "b", ts, label, "n",
                          F.lag(label).over(in_bucket).alias("prev_label"),

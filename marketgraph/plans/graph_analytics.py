@@ -1,4 +1,4 @@
-"""Graph algorithms over the event log's graph: connected components and PageRank.
+"""Graph algorithms over the event log's graph: connected components, PageRank and buyers' communities.
 
 The graph: vertices are the distinct user, product and seller ids; edges are
 user-to-product interactions (repeats kept) and one seller-to-product offer
@@ -8,8 +8,11 @@ per distinct pair.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketgraph.functions.events import PURCHASE
 from marketgraph.operators import graph as g
+from marketgraph.operators.communities import communities
 from marketgraph.operators.components import connected_components as components
 from marketgraph.operators.pagerank import pagerank
 from marketgraph.sources.tables import market_events
@@ -25,3 +28,9 @@ def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank (damping 0.85) of every vertex of the interaction and offer graph."""
     events = market_events(spark, folder)
     return pagerank(g.vertex_ids(events), g.graph_edges(events))
+
+
+def buyer_communities(spark: SparkSession, folder: str, rounds: int = 5) -> DataFrame:
+    """Buyers and products grouped by who buys what, finer than connected components: products in a group share an audience."""
+    edges = g.interaction_edges(market_events(spark, folder)).where(F.col("relationship") == PURCHASE)
+    return communities(edges, rounds)

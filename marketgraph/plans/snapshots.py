@@ -87,19 +87,13 @@ SNAPSHOT_VERTEX_CHURN_SQL = """
 """
 
 
-def current_batch(commits: DataFrame) -> DataFrame:
-    """One row (or none) holding the newest committed batch id."""
-    return commits.agg(F.max("batch_id").alias("batch_id")).where(F.col("batch_id").isNotNull())
-
-
 def current_snapshot(nodes: DataFrame, links: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vertex and edge rows of the newest committed snapshot.
+    """Vertex and edge rows of the newest committed snapshot; none if there is none.
 
-    The newest batch id is a one-row aggregate, so the joins below are
-    broadcast joins of a single row: a filter, not a cross product.
+    The newest batch id is a scalar subquery, which the scans get as a filter: they skip what belongs to other snapshots only.
     """
-    cur = F.broadcast(current_batch(commits))
-    return nodes.join(cur, "batch_id"), links.join(cur, "batch_id")
+    newest = lambda: F.col("batch_id") == commits.agg(F.max("batch_id")).scalar()
+    return nodes.where(newest()), links.where(newest())
 
 
 def load_current_graph(nodes: DataFrame, links: DataFrame, commits: DataFrame) -> DataFrame:
