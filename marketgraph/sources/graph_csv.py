@@ -75,6 +75,12 @@ class Files:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
+    def walk(self):
+        """The status of every file under the root."""
+        found = self.fs.listFiles(self.root, True)
+        while found.hasNext():
+            yield found.next()
+
     def delete(self, *parts: str) -> None:
         self.fs.delete(self.path(*parts), True)
 

@@ -51,6 +51,9 @@ def test_odd_bodies_do_not_stop_the_scan(spark):
     for name, body in (("deep.json", "[" * 100_000), ("half.json", '{"user_id": "\\ud800x"}')):  # deliberately broken
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write(body)
+    open(os.path.join(folder, "empty.json"), "w").close()
+    assert landed_files(spark, folder).count() == 3
+    assert [r["file_path"].endswith("/empty.json") for r in landed_files(spark, folder, empty=True).where("file_size = 0 AND body = ''").collect()] == [True]
     events = accepted_events(landed_files(spark, folder))
     assert sorted(r["user_id"] for r in events.collect()) == ["?x", "u1"]
     assert classify_body("[" * 100_000)[0] == "not_json"
