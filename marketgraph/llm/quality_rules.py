@@ -90,33 +90,48 @@ def divergence(p: Column, q: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", common: int = 32,
-                  class_limit: float = 0.32, word_limit: float = 0.34, least_chars: int = 200, least_words: int = 100) -> DataFrame:
+                  class_limit: float = 0.32, word_limit: float = 0.34, least_chars: int = 200, least_words: int = 100,
+                  least_reference: int = 20) -> DataFrame:
     """Every row's counts, its two distances and the verdict ``kept``.
 
     ``base_failed`` marks texts of under 50 words, or with over half of their words in repeated
     windows. Of the others, a text is dropped if its character classes lie further than
     ``class_limit`` from its language's, or its word usage further than ``word_limit``. Short texts have
     unsteady histograms: under ``least_chars`` or ``least_words`` that distance is null and rejects nothing.
-    Every language has histograms of its own, however rare it is. A text whose language isn't given has
-    none to be held against: both distances are null. Repeated rows are judged one by one; an empty table
-    gives an empty result.
+    A text is held against all other texts of its language. Where these have fewer than ``least_reference`` times
+    ``least_chars`` characters, or the language isn't given, its characters are held against those of all languages
+    together, with letters of every script as one class; with fewer than ``least_reference`` times ``least_words`` words, the distance of its
+    words is null. Repeated rows are judged one by one; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     docs = docs.join(F.broadcast(common_words(docs, common)), "lang", "left")
     counts = stored(text_counts(docs, F.coalesce("common", F.array().cast("array<string>"))).drop("common"), "text-counts")
 
+    def total(x: Column) -> Column:
+        return F.aggregate(x, F.lit(0).cast("long"), lambda a, b: a + b)
+
     def share(x: Column) -> Column:
-        return let(F.aggregate(x, F.lit(0).cast("long"), lambda a, b: a + b), lambda n: F.transform(x, lambda v: v / F.greatest(n, F.lit(1))))
+        return let(total(x), lambda n: F.transform(x, lambda v: v / F.greatest(n, F.lit(1))))
 
     def summed(name: str, n: int) -> Column:
-        return share(F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(n)])).alias(f"all_{name}")
+        return F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(n)]).alias(f"all_{name}")
 
     totals = counts.where("lang IS NOT NULL").groupBy("lang").agg(summed("classes", len(CLASSES)), summed("usage", common + 1))
     scored = counts.join(F.broadcast(totals), "lang", "left")
-    far = lambda name: divergence(share(F.col(name)), F.slice(F.col(f"all_{name}"), F.lit(1), F.size(name)))
+    every = F.array(*[F.lit(n) for n in counts.agg(summed("classes", len(CLASSES))).first()[0]])
+
+    def scripts(x: Column) -> Column:  # lower-case letters and those without case as one class
+        return F.concat(F.array(F.get(x, F.lit(0)) + F.get(x, F.lit(5))), F.slice(x, 2, 4))
+
+    def others(name: str, whole: Column) -> Column:
+        return F.zip_with(F.slice(whole, F.lit(1), F.size(name)), F.col(name), lambda a, b: a - b)
+
+    far = lambda own, rest, least: let(rest, lambda r: F.when(total(r) >= least_reference * least, divergence(share(own), share(r))))
     scored = scored.withColumns({
-        "class_distance": F.when(F.col("lang").isNotNull() & (F.col("word_chars") >= least_chars), far("classes")),
-        "word_distance": F.when(F.col("lang").isNotNull() & (F.col("n_words") >= least_words), far("usage")),
+        "class_distance": F.when(F.col("word_chars") >= least_chars, F.coalesce(
+            far(F.col("classes"), others("classes", F.col("all_classes")), least_chars),
+            far(scripts(F.col("classes")), scripts(others("classes", every)), least_chars))),
+        "word_distance": F.when(F.col("n_words") >= least_words, far(F.col("usage"), others("usage", F.col("all_usage")), least_words)),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))})
     odd = F.coalesce(F.col("class_distance") > class_limit, F.lit(False)) | F.coalesce(F.col("word_distance") > word_limit, F.lit(False))
     return scored.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
