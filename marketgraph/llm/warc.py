@@ -2,11 +2,14 @@
 
 Each record is a gzip member of its own that states its compressed length (the skip-lengths field of the
 WARC standard's annex), so a reader unpacks a record's headers, tests the pushed-down conditions on them, and
-steps over a payload that nobody asked for without unpacking it.
+steps over a payload that nobody asked for without unpacking it. Archives of other writers, which state no such length or
+aren't compressed at all, are read from front to end.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -52,6 +55,23 @@ def record(fields: dict[str, str | None], payload: bytes | None) -> bytes:
     return head + data + struct.pack("<2I", zlib.crc32(whole), len(whole) & 0xFFFFFFFF)
 
 
+def parse_head(head: bytes) -> tuple[dict, int]:
+    """The columns that a record's header lines give, others null, and the length of its block."""
+    columns, size = {h.lower(): c for c, h in FIELDS.items()}, 0
+    row = dict.fromkeys(columns.values()) | {"payload": None}
+    for line in head.decode("utf-8", "replace").splitlines()[1:]:
+        name, _, value = line.partition(":")
+        size = int(value) if name.lower() == "content-length" else size
+        if name.lower() in columns:
+            row[columns[name.lower()]] = value.strip()
+    return row, size
+
+
+def payload_of(block: bytes) -> bytes:
+    """A response's block without its HTTP headers, if it has any."""
+    return block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+
+
 @dataclass
 class Archive(InputPartition):
     path: str
@@ -76,7 +96,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         where, folder = fs.FileSystem.from_uri(self.path)
         files = where.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
-        return [Archive(x.path) for x in sorted(files, key=lambda x: x.path) if x.path.endswith(".warc.gz")] or [Archive("")]
+        return [Archive(x.path) for x in sorted(files, key=lambda x: x.path) if x.path.endswith((".warc.gz", ".warc"))] or [Archive("")]
 
     def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema([*((c, pa.string()) for c in FIELDS), ("payload", pa.binary())])
@@ -91,34 +111,53 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, kinds)
 
+    def wants(self, row: dict) -> bool:
+        return all(row[c] in values for c, values in self.wanted.items())
+
     def records(self, path: str) -> Iterator[dict]:
-        columns = {h.lower(): c for c, h in FIELDS.items()}
         where, _ = fs.FileSystem.from_uri(self.path)
         with where.open_input_file(path) as f:
             at, end = 0, f.size()
             while at < end:
                 f.seek(at)
                 start = f.read(4096)
+                if start[:2] != b"\x1f\x8b" or not start[3] & 4 or start[12:14] != b"sl":
+                    f.seek(at)
+                    yield from self.streamed(gzip.GzipFile(fileobj=f) if start[:2] == b"\x1f\x8b" else f)
+                    return
                 length = MEMBER.unpack_from(start)[-2]
                 unpack = zlib.decompressobj(-15)
                 text = unpack.decompress(start[MEMBER.size:], 16384)
                 while b"\r\n\r\n" not in text:  # headers longer than usual
                     text += unpack.decompress(unpack.unconsumed_tail or f.read(4096), 16384)
                 head, block = text.split(b"\r\n\r\n", 1)
-                row = dict.fromkeys(columns.values()) | {"payload": None}
-                size = 0
-                for line in head.decode().split("\r\n")[1:]:
-                    name, _, value = line.partition(":")
-                    size = int(value) if name.lower() == "content-length" else size
-                    if name.lower() in columns:
-                        row[columns[name.lower()]] = value.strip()
-                if all(row[c] in values for c, values in self.wanted.items()):
+                row, size = parse_head(head)
+                if self.wants(row):
                     if self.payload and row["record_type"] == "response":
                         left = unpack.unconsumed_tail + f.read(max(0, at + length - f.tell()))
-                        row["payload"] = (block + unpack.decompress(left))[:size].split(b"\r\n\r\n", 1)[1]
+                        row["payload"] = payload_of((block + unpack.decompress(left))[:size])
                     yield row
                 at += length
 
+    def streamed(self, source: io.IOBase) -> Iterator[dict]:
+        """The records of an archive without lengths. Blocks that nobody asked for are passed over a piece at a time."""
+        lines = io.BufferedReader(source, 1 << 20)
+        while line := lines.readline():
+            if not line.strip():
+                continue
+            head = line
+            while (line := lines.readline()).strip():
+                head += line
+            row, size = parse_head(head)
+            wanted = self.wants(row)
+            if wanted and self.payload and row["record_type"] == "response":
+                row["payload"] = payload_of(lines.read(size))
+            else:
+                while size > 0 and (passed := len(lines.read(min(size, 1 << 20)))):
+                    size -= passed
+            if wanted:
+                yield row
+
 
 @dataclass
 class Written(WriterCommitMessage):
@@ -186,7 +225,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of rows with equal payloads of at least ``least`` bytes, the one with the smallest id is a response, the
     others are revisits that refer to it and hold no payload. Rows repeated with their id are written each
-    time, all as the same kind of record; an id must not be null. An empty table writes no record.
+    time, all as the same kind of record. Rows without an id are responses without a record id. An empty table writes no record.
     """
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("target_uri"), F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumns({"bytes": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
