@@ -81,11 +81,12 @@ def sequences(docs: DataFrame, vocabulary: str, length: int, id_col: str = "doc_
 
 
 def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int = 20_260_302, length: int = 2048,
-                         shard_size: int = 4096, **columns: str) -> DataFrame:
+                         shard_size: int = 4096, tasks: int = 50_000, **columns: str) -> DataFrame:
     """Write all sequences of ``docs`` as ``path``/shard-*.bin and return (slot, shard, position, doc_ids, n_tokens, ids_crc32).
 
     Slot s lies in shard s // ``shard_size`` at byte ``position``, in ``length`` 16-bit ids, filled up with the end token.
-    A shard is written under a name of its own and then renamed, so a task that runs again replaces it whole.
+    All shards are there when this returns; the rows it gives are stored too. A task writes whole shards, ``tasks`` at most run,
+    each shard under a name of its own and then renamed, so a task that runs again replaces it whole.
     A null text is an empty one, which gives an end token alone; repeated rows are written as often as they occur.
     ``path`` needs a file system that pyarrow can write.
     """
@@ -134,9 +135,11 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
     where.create_dir(folder, recursive=True)
     placed = made.join(F.broadcast(parts), "part").withColumn("slot", slot(F.col("before") + F.col("number")))
     placed = placed.withColumn("shard", F.expr(f"slot div {shard_size}")).select("slot", "shard", "doc_ids", "n_tokens", "ids")
-    shards = -(-total // shard_size)
-    return (placed.repartitionByRange(max(1, shards), "shard").sortWithinPartitions("slot")
-            .mapInArrow(write, "slot long, shard long, position long, doc_ids array<long>, n_tokens int, ids_crc32 long"))
+    shards = max(1, -(-total // shard_size))
+    tasks = min(shards, tasks)
+    written = (placed.repartitionById(tasks, F.expr(f"cast(shard * {tasks} div {shards} AS int)")).sortWithinPartitions("slot")
+               .mapInArrow(write, "slot long, shard long, position long, doc_ids array<long>, n_tokens int, ids_crc32 long"))
+    return stored(written, "training-order-index")
 
 
 def read_training_order(path: str, first: int, count: int, length: int = 2048, shard_size: int = 4096) -> np.ndarray:
