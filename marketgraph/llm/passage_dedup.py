@@ -34,7 +34,7 @@ def window_ranks(codes: np.ndarray, width: int) -> np.ndarray:
 
 def first_owner(width: int):
     """Marks the windows that also occur in a text with a smaller id."""
-    def settle(strings: pa.Array, keys: np.ndarray, ids: np.ndarray, count: np.ndarray) -> np.ndarray:
+    def settle(strings: pa.Array, keys: np.ndarray, ids: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
         coded = strings.dictionary_encode()
         which, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
         owner = np.full(len(distinct), np.iinfo(np.int64).max)

@@ -27,15 +27,16 @@ class Elements:
 
     ``codes`` gives a number for each element of all texts and where each text begins and ends; ``parts`` the values of
     ranges of elements as one array of strings; ``settle``, for the strings of whole buckets, their keys, the ids of their
-    texts and how many windows each has, whether each window is repeated.
+    texts, where in those they start and how many windows each has, whether each window is repeated.
     """
 
     width: int
     gram: int
     codes: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     parts: Callable[[pa.Array, np.ndarray, np.ndarray], pa.Array]
-    settle: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    settle: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     other_text: bool  # the other occurrence must be in another text
+    first_stays: bool = False  # within texts as well, only windows found earlier too count
 
 
 def runs(codes: np.ndarray, ends: np.ndarray, width: int, gram: int, most: int = 256) -> tuple[np.ndarray, ...]:
@@ -118,7 +119,7 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
         for table in whole_groups(batches, "key", "string", 4 << 20):
             table = table.combine_chunks()
             count, start, ids = (table.column(c).to_numpy().astype(np.int64) for c in ("n", "start", "id"))
-            hit = kind.settle(table.column("string").chunk(0), table.column("key").to_numpy(), ids, count)
+            hit = kind.settle(table.column("string").chunk(0), table.column("key").to_numpy(), ids, start, count)
             row, first, stop = spans(start, count, hit, width)
             yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(first.astype(np.int32)), pa.array(stop.astype(np.int32))], ["id", "start", "stop"])
 
@@ -144,9 +145,10 @@ def repeated_spans(docs: DataFrame, kind: Elements, bucket: int = 20_000) -> Dat
                     batch.column("id").take(pa.array(np.repeat(text, count))), pa.array(ragged(start, count).astype(np.int32))], ["one", "two", "id", "start"])
 
         single = stored(with_runs(met.join(large, "key", "left_semi")).mapInArrow(windows, "one long, two long, id long, start int"), "windows")
-        grouped = with_group(single, ["one", "two"], F.struct("id", "start"), {"first": F.min("id"), "size": F.count(F.lit(1))},
+        grouped = with_group(single, ["one", "two"], F.struct("id", "start"), {"first": F.min(F.struct("id", "start")), "size": F.count(F.lit(1))},
                              {"first": lambda n: F.min(n), "size": lambda n: F.sum(n)})
-        again = grouped.where(F.col("id") > F.col("first") if kind.other_text else F.col("size") > 1)
+        later = F.struct("id", "start") > F.col("first") if kind.first_stays else F.col("size") > 1
+        again = grouped.where(F.col("id") > F.col("first.id") if kind.other_text else later)
         covered = covered.unionByName(again.select("id", "start", (F.col("start") + width).cast("int").alias("stop")))
     return covered.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 

@@ -24,13 +24,22 @@ def _strings(texts: pa.Array, text: np.ndarray, ranges: np.ndarray) -> pa.Array:
     return pa.array([data[a:b] for a, b in (ends[text][:, None] + ranges).tolist()], pa.binary())
 
 
+def _closed(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All strings in one text, each closed by a byte that no text has, and where each starts."""
+    data, ends = text_bytes(strings)
+    starts = ends[:-1] + np.arange(len(strings))
+    text = np.full(len(data) + len(strings), 0xFF, np.uint8)
+    text[ragged(starts, np.diff(ends))] = data
+    return text, starts
+
+
 def found_twice(width: int):
     """Marks the windows that start anywhere else too.
 
     Strings equal as a whole are counted first. The suffix array is built over the distinct ones, but for
     those that are alone in their bucket and occur often: all their windows are repeated anyway.
     """
-    def settle(strings: pa.Array, keys: np.ndarray, ids: np.ndarray, count: np.ndarray) -> np.ndarray:
+    def settle(strings: pa.Array, keys: np.ndarray, ids: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
         coded = strings.dictionary_encode()
         which, distinct = coded.indices.to_numpy(), coded.dictionary
         often = np.bincount(which, minlength=len(distinct)) > 1
@@ -43,10 +52,7 @@ def found_twice(width: int):
         first = np.cumsum(windows) - windows
         hit = np.repeat(often, windows)
         if len(open_):
-            data, ends = text_bytes(distinct.take(pa.array(open_)))
-            starts = ends[:-1] + np.arange(len(open_))  # a byte that no text has closes each string
-            text = np.full(len(data) + len(open_), 0xFF, np.uint8)
-            text[ragged(starts, lengths[open_])] = data
+            text, starts = _closed(distinct.take(pa.array(open_)))
             before, shared = common_prefixes(text, suffix_array(text))
             twice = shared >= width
             twice[before[twice]] = True
@@ -55,10 +61,30 @@ def found_twice(width: int):
     return settle
 
 
-def cut(docs: DataFrame, width: int, gram: int, halves: bool = True) -> DataFrame:
+def found_before(width: int):
+    """Marks the windows that start earlier too: in a text with a smaller id, or further left in the same one."""
+    def settle(strings: pa.Array, keys: np.ndarray, ids: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+        coded = strings.dictionary_encode()
+        text, starts = _closed(coded.dictionary)
+        order = suffix_array(text)
+        _, shared = common_prefixes(text, order)
+        alike = np.empty(len(text), np.int64)
+        alike[order] = np.cumsum(shared[order] < width)  # equal windows follow each other in the order of suffixes
+        alike = alike[ragged(starts[coded.indices.to_numpy()], count)]
+        rows = np.lexsort((start, ids))
+        before = np.empty(len(rows), np.int64)
+        before[rows] = np.cumsum(count[rows]) - count[rows]
+        place = ragged(before, count)
+        first = np.full(int(alike.max(initial=0)) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, alike, place)
+        return place > first[alike]
+    return settle
+
+
+def cut(docs: DataFrame, width: int, gram: int, first_stays: bool = False) -> DataFrame:
     """``docs`` (own, id and text) with n, n_removed, n_spans and ``kept`` in place of the text, as :func:`repeated_substrings` gives them.
 
-    Without ``halves``, what is left of characters that were cut in two goes too.
+    With ``first_stays``, the first copy of a repeated string is kept, and what is left of characters that were cut in two goes.
     """
     def keep(texts: pa.Array, removed: list[np.ndarray]) -> pa.Array:
         data, ends = text_bytes(texts)
@@ -66,10 +92,11 @@ def cut(docs: DataFrame, width: int, gram: int, halves: bool = True) -> DataFram
         for start, end, own in zip(ends[:-1].tolist(), ends[1:].tolist(), removed):
             edges = [start, *(start + own).ravel().tolist(), end]
             parts = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
-            out.append(b"".join(parts if halves else [p.decode("utf-8", "ignore").encode() for p in parts]))
+            out.append(b"".join([p.decode("utf-8", "ignore").encode() for p in parts] if first_stays else parts))
         return pa.array(out, pa.binary())
 
-    found = repeated_spans(docs, Elements(width, gram, _codes, _strings, found_twice(width), other_text=False))
+    settle = found_before(width) if first_stays else found_twice(width)
+    found = repeated_spans(docs, Elements(width, gram, _codes, _strings, settle, other_text=False, first_stays=first_stays))
     return without(docs, found, lambda t: pc.fill_null(pc.binary_length(t), 0), keep).drop("id")
 
 
@@ -91,13 +118,14 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_substrings(spark: SparkSession, docs: DataFrame, folder: str, width: int = 200, gram: int = 64) -> DataFrame:
-    """The documents with repeated strings cut out of their texts; n_chars follows the text.
+    """The documents with repeated strings cut out of their texts, but for the first copy of each; n_chars follows the text.
 
+    The first copy is the one in the row that comes first, or furthest left in a row, so no passage is lost altogether.
     The other columns travel with the text, so no join has to bring them back.
     """
     whole, _, key = with_row_keys(docs)
     others = F.struct(F.col("text").isNull().alias("none"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
-    rows = cut(whole.select(others.alias("own"), F.col(key).alias("id"), "text"), width, gram, halves=False)
+    rows = cut(whole.select(others.alias("own"), F.col(key).alias("id"), "text"), width, gram, first_stays=True)
     text = F.when(~F.col("own.none"), F.col("kept").cast("string"))
     made = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return rows.select(*[made.get(c, F.col(f"own.row.`{c}`")).alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import os
 import random
 import re
@@ -131,7 +132,25 @@ def test_clean_texts_of_rare_and_missing_languages_are_kept(spark):
     rows.append((len(rows), "# | # | " * 10 + " ".join(f"{i}#|" for i in range(150)), "big"))
     found = by_id(quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert [i for i, r in found.items() if not r["kept"]] == [len(rows) - 1]
-    assert all((r["word_distance"] is None, r["class_distance"] is None) == (i < 5, i < 5) for i, r in found.items())
+    small = lambda i: i < 5 or 900 <= i < 905  # too few words of other texts in the language
+    assert all((r["word_distance"] is None, r["class_distance"] is None) == (small(i), False) for i, r in found.items())
+
+
+def test_junk_alone_in_its_language_is_dropped(spark):
+    draw = random.Random(12)  # made-up texts: words of letters, and junk of digits and symbols
+    word = lambda letters: "".join(draw.choices(letters, k=5))
+    text = lambda letters: " ".join(word(letters) for _ in range(150)) + "."
+    rows = [(i, text("abcdefghij"), "big") for i in range(100)]
+    rows += [(100, text("0123456789#$%&"), "alone"), (101, text("klmnopq"), "single"), (102, text("日本語文字"), "script"), (103, text("0123456789#$%&"), None)]
+    found = by_id(quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert {i for i, r in found.items() if not r["kept"]} == {100, 103}
+
+    own, rest = Counter(), Counter()  # a plain version of one distance: lower-case letters and full stops only
+    for i, t, lang in rows[:100]:
+        (rest if i else own).update("." if c == "." else "a" for c in t if c != " ")
+    p, q = ([c[x] / c.total() for x in "a."] for c in (own, rest))
+    expected = (sum(a * math.log2(2 * a / (a + b)) + b * math.log2(2 * b / (a + b)) for a, b in zip(p, q)) / 2) ** 0.5
+    assert found[0]["class_distance"] == pytest.approx(expected, abs=1e-7)
 
 
 def test_exact_duplicates(docs, texts):
@@ -267,6 +286,7 @@ def test_repeated_substrings(docs, texts):
 def test_large_buckets_give_the_same_spans(docs):
     """With a limit of one string a bucket, all windows are counted by the way meant for very large buckets."""
     for module, kind in ((substring_dedup, Elements(200, 64, substring_dedup._codes, substring_dedup._strings, substring_dedup.found_twice(200), False)),
+                         (substring_dedup, Elements(200, 64, substring_dedup._codes, substring_dedup._strings, substring_dedup.found_before(200), False, True)),
                          (passage_dedup, Elements(50, 16, passage_dedup._codes, passage_dedup._strings, passage_dedup.first_owner(50), True))):
         table = docs.select("doc_id", "text").selectExpr("doc_id AS id", "text")
         covered = []
@@ -351,6 +371,29 @@ def test_training_order_reads_back(spark, docs, texts, vocabulary, library):
     assert uses == Counter(i for t in texts for i in [*library.encode(t or "", add_special_tokens=False).ids, training_order.END])
 
 
+def test_all_shards_exist_before_a_row_is_read(spark, docs, vocabulary):
+    path = work_dir(spark, "order")
+    written = training_order.write_training_order(docs, path, vocabulary, length=64, shard_size=20, tasks=3)
+    last = written.agg({"slot": "max"}).first()[0]
+    assert sorted(os.listdir(path.removeprefix("file:"))) == [f"shard-{i:08d}.bin" for i in range(last // 20 + 1)] and last > 100
+
+
+@pytest.mark.parametrize("form", ["one member", "a member a record", "plain"])
+def test_archives_of_other_writers(spark, form):
+    http = b"HTTP/1.1 200 OK\r\nServer: made-up\r\n\r\n"
+    made = [("warcinfo", "w", b"software: made-up\r\n"), ("request", "q", b"GET / HTTP/1.1\r\n\r\n"), ("response", "a", http + b"page\r\n\r\nWARC/1.0\r\n" * 90_000),
+            ("metadata", "m", b"x: y"), ("response", "dns", b"192.0.2.1"), ("response", "empty", http)]
+    records = [b"WARC/1.0\r\nWARC-Type: %s\r\nwarc-record-id: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (k.encode(), i.encode(), len(b), b) for k, i, b in made]
+    path = work_dir(spark, "foreign")
+    os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    data = {"one member": gzip.compress(b"".join(records)), "a member a record": b"".join(map(gzip.compress, records)), "plain": b"".join(records)}[form]
+    with open(f"{path.removeprefix('file:')}/x.warc{'' if form == 'plain' else '.gz'}", "wb") as f:
+        f.write(data)
+    found = {r["record_id"]: (r["record_type"], r["payload"] and bytes(r["payload"])) for r in warc.read_archives(spark, path).collect()}
+    assert found == {i: (k, {"a": made[2][2][len(http):], "dns": b"192.0.2.1", "empty": b""}.get(i) or (b"" if i == "empty" else None)) for k, i, _ in made}
+    assert [r["record_id"] for r in warc.read_archives(spark, path).where("record_type = 'metadata'").collect()] == ["m"]
+
+
 def test_archives(spark):
     page = "<p>" + "made-up page " * 20
     rows = [(5, "http://a", page), (3, "http://b", page), (9, None, page), (1, "http://c", "short"), (2, "http://c", "short"), (4, "x\r\ny", None), (6, "u", "é\r\n\r\n" * 90_000)]

@@ -39,11 +39,32 @@ def test_cut_texts_keep_whole_characters(spark):
     passage = "é" + prose(draw, 60)
     rows = [(i, f"{i}� {prose(draw, 4)} {chr(0xE8 + i)}{passage} �{i}", 1, "x", 2) for i in range(2)]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, rest string, row_key int")
+    cut_ones = []
     for r in substring_dedup.cut_substrings(spark, table, "").collect():
         text = rows[r["doc_id"]][1]
         start = text.split(passage)[0]
         assert r["text"].startswith(start[:-1]) and r["text"].endswith(str(r["doc_id"])) and "�" in r["text"][:3]
-        assert r["n_chars"] == len(r["text"]) < len(text) - 150 and (r["rest"], r["row_key"]) == ("x", 2)
+        assert r["n_chars"] == len(r["text"]) and (r["rest"], r["row_key"]) == ("x", 2)
+        cut_ones.append(len(r["text"]) < len(text) - 150)
+        assert cut_ones[-1] or r["text"] == text
+    assert sorted(cut_ones) == [False, True]  # one copy of the passage stays
+
+
+def test_every_repeated_string_is_kept_once(spark):
+    draw = random.Random(10)
+    shared = prose(draw, 60).replace("�", "x").replace("é", "y")
+    texts = [f"a {shared} b", f"c {shared} d {shared} e", None, "", "z" * 900, shared]
+    table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int").coalesce(1)
+    found = {r["doc_id"]: r["text"] for r in substring_dedup.cut_substrings(spark, table, "").collect()}
+    seen, expected = set(), {}
+    for i, t in enumerate(texts):
+        stay = [True] * len(t or "")
+        for at in range(len(t or "") - 199):
+            if t[at:at + 200] in seen:
+                stay[at:at + 200] = [False] * 200
+            seen.add(t[at:at + 200])
+        expected[i] = t and "".join(c for c, s in zip(t, stay) if s)
+    assert found == expected and found[0] == texts[0]
 
 
 def test_hashes_do_not_depend_on_the_pieces():
