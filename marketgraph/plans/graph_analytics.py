@@ -1,4 +1,4 @@
-"""Graph algorithms over the event log's graph: connected components, PageRank and buyers' communities.
+"""Graph algorithms over the event log's graph: connected components, PageRank, buyers' communities and the dense core.
 
 The graph: vertices are the distinct user, product and seller ids; edges are
 user-to-product interactions (repeats kept) and one seller-to-product offer
@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.functions.events import PURCHASE
+from marketgraph.functions.events import PRODUCT, PURCHASE, USER
 from marketgraph.operators import graph as g
 from marketgraph.operators.communities import communities
 from marketgraph.operators.components import connected_components as components
+from marketgraph.operators.core import dense_core
 from marketgraph.operators.pagerank import pagerank
 from marketgraph.sources.tables import market_events
 
@@ -34,3 +35,9 @@ def buyer_communities(spark: SparkSession, folder: str, rounds: int = 5) -> Data
     """Buyers and products grouped by who buys what, finer than connected components: products in a group share an audience."""
     edges = g.interaction_edges(market_events(spark, folder)).where(F.col("relationship") == PURCHASE)
     return communities(edges, rounds)
+
+
+def interaction_core(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The users and products that keep at least ``k`` partners among each other once all casual ones are gone."""
+    members = dense_core(g.interaction_edges(market_events(spark, folder)), k)
+    return members.select(F.when(F.col("side") == "src", USER).otherwise(PRODUCT).alias("type"), "id", "partners")

@@ -1,4 +1,4 @@
-"""Attribution of purchases and communities of buyers, against SQL and plain versions (all events are made up for the test)."""
+"""Attribution of purchases, price drops, communities and the core of the graph, against SQL and plain versions (all events are made up for the test)."""
 
 from __future__ import annotations
 
@@ -75,3 +75,36 @@ def test_communities_of_the_log(spark, tiny_dir):
     edges = con.execute("SELECT user_id, product_id FROM market_events WHERE action_type = 'ACHAT'").fetchall()
     found = graph_analytics.buyer_communities(spark, tiny_dir).collect()
     assert {r["id"]: r["community"] for r in found} == plain_communities(edges, 5)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_price_drops_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(purchases.price_drop_alerts(spark, folder), duck_for(folder), purchases.PRICE_DROP_ALERTS_SQL)
+
+
+def test_price_drops_reach_over_years_and_before_1970(spark):
+    day = lambda n, s=0: T0 + dt.timedelta(days=n, seconds=s)
+    rows = [(day(0), "u", "p", "AIME", 9.0), (day(0, 1), "x", "p", "VUES", 9.0), (day(0), "x", "p", "VUES", 1.0), (day(900, 5), "x", "p", None, 8.0), (day(900, 7), "x", "p", None, 7.0),
+            (day(-30_000), "old", "q", "AIME", 5.0), (day(-29_999), None, "q", "VUES", 4.0), (day(-29_999), None, "q", "VUES", 3.0),
+            (day(0), "none", "r", "AIME", 5.0), (day(1), None, "r", "VUES", float("nan")), (day(1), None, "r", "VUES", -1.0)]
+    events = spark.createDataFrame(rows, "timestamp timestamp, user_id string, product_id string, action_type string, price double")
+    found = {r["user_id"]: (r["drop_at"].astimezone(dt.timezone.utc), r["drop_price"]) for r in purchases.price_drops(events).collect()}
+    assert found == {"u": (day(900, 5), 8.0), "old": (day(-29_999), 3.0)}
+
+
+def plain_core(links: set[tuple], k: int) -> dict:
+    while True:
+        partners = Counter(("User", a) for a, _ in links) + Counter(("Product", b) for _, b in links)
+        left = {(a, b) for a, b in links if partners["User", a] >= k and partners["Product", b] >= k}
+        if left == links:
+            return dict(partners)
+        links = left
+
+
+@pytest.mark.parametrize("k", [5, 12, 1000])
+def test_core_equals_a_plain_version(spark, tiny_dir, k):
+    edges = duck_for(tiny_dir).execute("""SELECT DISTINCT user_id, product_id FROM market_events
+        WHERE action_type IN ('VUES', 'AIME', 'ACHAT') AND user_id IS NOT NULL AND product_id IS NOT NULL""").fetchall()
+    found = graph_analytics.interaction_core(spark, tiny_dir, k).collect()
+    assert {(r["type"], r["id"]): r["partners"] for r in found} == plain_core(set(edges), k)
