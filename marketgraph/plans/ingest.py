@@ -10,10 +10,12 @@ and a new run only takes files the log does not hold yet.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgraph.functions.events import EVENT_FIELDS
 from marketgraph.session import work_dir, work_root
 from marketgraph.sources import json_files as jf
 from marketgraph.sources.tables import event_files
@@ -47,6 +49,22 @@ def event_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return jf.quarantined_files(event_files(spark, folder))
 
 
+def event_file_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Events saved from files that ingest rejects whole, added to a table and read back.
+
+    The files of which anything was lost, to be sent again, are in that table's ``quarantine``.
+    """
+    target, columns = work_dir(spark, "recovered-events"), ["file_path", *EVENT_FIELDS]
+    if ingest_event_files(spark, event_files(spark, folder), target, jf.recovered_files) is None:
+        return jf.typed_rows(jf.recovered_files(event_files(spark, folder))).select(*columns)  # no files: no rows
+    return read_ingested(spark, target).select(*columns)
+
+
+def landed_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and value types the landed files hold, how often, and since when: shows a changed producer."""
+    return jf.field_types(event_files(spark, folder))
+
+
 def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Files, bytes, unreadable and empty files and non-blank lines per landing hour."""
     return jf.landing_stats(event_files(spark, folder))
@@ -65,10 +83,12 @@ def committed_file_log(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(log) if _exists(spark, log) else None
 
 
-def ingest_event_files(spark: SparkSession, files: DataFrame, target: str) -> str | None:
+def ingest_event_files(spark: SparkSession, files: DataFrame, target: str,
+                       parse: Callable[[DataFrame], DataFrame] = jf.parsed_files) -> str | None:
     """Ingest the files not yet handled into ``target``; returns the run id, or None if nothing was new.
 
-    Writes accepted rows to ``target/events/run_id=<id>``, rejected files to
+    ``parse`` adds the objects of each file and the reason why it is not, or not all, taken.
+    Writes their rows to ``target/events/run_id=<id>``, files with a reason to
     ``target/quarantine/run_id=<id>`` and, last, the handled paths to
     ``target/files``.  A run that stops before its log write leaves no trace
     readers can see, and the next run takes its files again.
@@ -77,12 +97,11 @@ def ingest_event_files(spark: SparkSession, files: DataFrame, target: str) -> st
     new = files if done is None else files.join(done.select("file_path"), "file_path", "left_anti")
     work_root(spark)
     run_id = f"run-{uuid.uuid4().hex[:16]}"  # never read back as a number
-    parsed = jf.parsed_files(new.select("file_path", "file_mtime", "file_size", "body"))
+    parsed = parse(new.select("file_path", "file_mtime", "file_size", "body"))
     parsed = parsed.checkpoint(eager=True)
     if parsed.isEmpty():
         return None
-    rows = jf.typed_rows(parsed.where(F.col("parsed.reason").isNull()))
-    rows.write.mode("overwrite").parquet(f"{target}/events/run_id={run_id}")
+    jf.typed_rows(parsed).write.mode("overwrite").parquet(f"{target}/events/run_id={run_id}")
     (parsed.where(F.col("parsed.reason").isNotNull())
      .select("file_path", "file_mtime", "file_size", F.col("parsed.reason").alias("reason"))
      .write.mode("overwrite").parquet(f"{target}/quarantine/run_id={run_id}"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketgraph.functions.events import EVENT_FIELDS
 from marketgraph.plans import ingest
 from marketgraph.session import work_dir
 from marketgraph.sources import json_files as jf
+from marketgraph.sources.tables import event_files
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
 
@@ -106,3 +109,34 @@ def test_incremental_ingest_is_idempotent(spark):
     quarantine = ingest.read_ingested(spark, target, "quarantine")
     assert events.count() == jf.accepted_events(files).count()
     assert quarantine.count() == 8
+
+
+def test_recovery_saves_every_whole_object(spark):
+    extra = {"array2.json": '[{"user_id": "a"}, 7, {"user_id": "b", "price": "3.5"}]', "bomlines.json": '\ufeff{"user_id": "c"}\n{"user_id": "c"}', "deep.json": "[" * 100_000}
+    t0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
+    rows = [(name, t0, 1, body) for name, body in (BODIES | extra).items()]
+    files = spark.createDataFrame(rows, "file_path string, file_mtime timestamp, file_size bigint, body string")
+    target = work_dir(spark, "recovery")
+    assert ingest.ingest_event_files(spark, files, target, jf.recovered_files)
+    assert ingest.ingest_event_files(spark, files, target, jf.recovered_files) is None  # the same files again add nothing
+    found = sorted((r["file_path"], r["user_id"], r["price"]) for r in ingest.read_ingested(spark, target).collect())
+    assert found == [("array.json", "usr_1", None), ("array2.json", "a", None), ("array2.json", "b", 3.5), ("badline.json", "a", None), ("bom.json", "usr_1", None),
+                     ("bomlines.json", "c", None), ("bomlines.json", "c", None), ("mixed.json", "a", None)]
+    lost = {r["file_path"] for r in ingest.read_ingested(spark, target, "quarantine").collect()}
+    assert lost == {"array2.json", "badline.json", "mixed.json", "blank.json", "truncated.json", "number.json", "deep.json"}
+
+
+def test_field_types_of_accepted_files(spark):
+    t0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
+    bodies = ['{"price": 1, "price": "2", "a\\u0062": [1]}', '{"price": 3, "ab": {}}\n\n{"price": null, "ab": true}', '[{"price": 1}]', '\ufeff{"price": 1}', None, ""]
+    rows = [(f"{i}", t0 + dt.timedelta(hours=i), 1, b) for i, b in enumerate(bodies)]
+    found = jf.field_types(spark.createDataFrame(rows, "file_path string, file_mtime timestamp, file_size bigint, body string")).collect()
+    types = {(r["field"], r["json_type"]): (r["records"], r["last_seen"] - r["first_seen"]) for r in found}
+    once, hour = (1, dt.timedelta()), dt.timedelta(hours=1)
+    assert types == {("price", "string"): once, ("price", "number"): once, ("price", "null"): once, ("ab", "array"): once, ("ab", "object"): once, ("ab", "boolean"): once} | {
+        (f, "missing"): (3, hour) for f in ("timestamp", "user_id", "user_city", "product_id", "product_cat", "seller_id", "action_type")}
+
+
+def test_fields_of_the_landing_folder_add_up(spark, small_dir):
+    found = ingest.landed_field_report(spark, small_dir).where(F.col("field").isin(EVENT_FIELDS)).groupBy("field").agg(F.sum("records").alias("n")).collect()
+    assert len(found) == 8 and {r["n"] for r in found} == {jf.accepted_events(event_files(spark, small_dir)).count()}
