@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.plans import publish, sketches
 from marketgraph.session import work_dir
+from marketgraph.sources.graph_csv import Files
 from marketgraph.sources.json_files import accepted_events, classify_body, landed_files
 from marketgraph.sources.tables import market_events
 from marketgraph.streaming.jobs import EventDedup, run_to_completion, start_pipeline
@@ -60,6 +61,20 @@ def test_odd_bodies_do_not_stop_the_scan(spark):
     assert events._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_storage_is_asked_only_about_empty_files(spark, monkeypatch):
+    folder, asked = tempfile.mkdtemp(prefix="mg-land-"), []
+    for name in ("a b.json", "b+c.json", "d%20e.json"):
+        _land(folder, name, 1, "VUES")
+    for name in ("none é.json", "no thing.txt"):
+        open(os.path.join(folder, name), "w").close()
+    os.utime(os.path.join(folder, "none é.json"), (1_700_000_000, 1_700_000_000))
+    look = Files.modified_ms
+    monkeypatch.setattr(Files, "modified_ms", lambda self, uri: asked.append(uri) or look(self, uri))
+    rows = landed_files(spark, folder, empty=True).select(F.unix_seconds("file_mtime").alias("s"), "file_size", "body").collect()
+    assert len(rows) == 4 and len(asked) == 1
+    assert [tuple(r) for r in rows if r["file_size"] == 0] == [(1_700_000_000, 0, "")]
+
+
 def test_backfill_clears_windows_whose_events_are_gone(spark, small_dir):
     utc = dt.timezone.utc
     table, events = work_dir(spark, "counts-table"), market_events(spark, small_dir)
