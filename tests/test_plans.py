@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from marketgraph.operators.arrivals import arrival_batches
 from marketgraph.plans import activity, dashboard, graph_queries, quality, sequences, snapshots, watermarks
+from marketgraph.sources.tables import market_events
 
 
 def _plan(df) -> str:
@@ -69,3 +71,13 @@ def _batch_queries():
 def test_no_cross_join(spark, tiny_dir, query):
     plan = _plan(query(spark, tiny_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_events_are_not_shuffled_to_learn_their_batch(spark, small_dir):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = arrival_batches(market_events(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
