@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import EVENT_FIELDS
-from marketgraph.session import work_dir, work_root
+from marketgraph.session import work_dir
 from marketgraph.sources import json_files as jf
 from marketgraph.sources.tables import event_files
 
@@ -95,10 +95,10 @@ def ingest_event_files(spark: SparkSession, files: DataFrame, target: str,
     """
     done = committed_file_log(spark, target)
     new = files if done is None else files.join(done.select("file_path"), "file_path", "left_anti")
-    work_root(spark)
     run_id = f"run-{uuid.uuid4().hex[:16]}"  # never read back as a number
-    parsed = parse(new.select("file_path", "file_mtime", "file_size", "body"))
-    parsed = parsed.checkpoint(eager=True)
+    staged = work_dir(spark, "parsed-files")  # parsed once; each table reads only the columns it needs, in parts of bounded size
+    parse(new.select("file_path", "file_mtime", "file_size", "body")).drop("body").write.option("parquet.block.size", 32 << 20).parquet(staged)
+    parsed = spark.read.parquet(staged)
     if parsed.isEmpty():
         return None
     jf.typed_rows(parsed).write.mode("overwrite").parquet(f"{target}/events/run_id={run_id}")
