@@ -32,3 +32,7 @@ CASES = [
 def test_graph_query_matches_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(query(spark, folder), duck_for(folder), sql)
+
+
+def test_ids_are_not_repeated_to_find_dangling_edges(spark, tiny_dir):
+    assert "Generate" not in q.dangling_edge_report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketgraph.operators.components import connected_components
 from marketgraph.operators.pagerank import pagerank
+from marketgraph.operators.spread import join_facts
 from marketgraph.plans import graph_analytics as ga
 from marketgraph.operators import graph as g
 from marketgraph.sources.tables import market_events
@@ -91,3 +93,22 @@ def test_pagerank_with_cycle(spark):
     exact = _pagerank_exact(ids, edges)
     for k, val in exact.items():
         assert abs(got[k] - val) <= 1e-4 * val
+
+
+def test_a_hot_key_is_split_where_it_meets_its_fact(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 4 = 0, id, -1) AS k", "id AS v")
+    facts = rows.groupBy("k").agg(F.min("v").alias("least"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    old = {c: spark.conf.get(c, None) for c in conf}
+    try:
+        for c, v in conf.items():
+            spark.conf.set(c, v)
+        joined = join_facts(rows.repartition(8), facts, ["k"])
+        found = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for c, v in old.items():
+            spark.conf.unset(c) if v is None else spark.conf.set(c, v)
+    assert sorted((r["v"], r["least"]) for r in found) == [(v, v if v % 4 == 0 else 1) for v in range(200_000)]
+    assert "skew=true" in plan and "Generate" not in plan
