@@ -34,5 +34,10 @@ def test_graph_query_matches_sql(spark, request, which, query, sql):
     assert_matches_sql(query(spark, folder), duck_for(folder), sql)
 
 
+def test_repeats_of_a_vertex_are_reduced_before_anything_is_sorted(spark, tiny_dir):
+    plan = q.graph_vertices(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.split("Exchange")[-1] and "HashAggregate" in plan.split("Exchange")[-1]
+
+
 def test_ids_are_not_repeated_to_find_dangling_edges(spark, tiny_dir):
     assert "Generate" not in q.dangling_edge_report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
