@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import MICROS_PER_SECOND
-from marketgraph.operators.spread import join_spread
+from marketgraph.operators.spread import join_facts
 
 
 def _floor(number: str, size: int) -> Column:
@@ -14,13 +14,13 @@ def _floor(number: str, size: int) -> Column:
     return F.expr(f"({number} - pmod({number}, {size})) div {size}")
 
 
-def join_next_below(rows: DataFrame, facts: DataFrame, key: str, time: str, value: str, by: Column, widths: tuple[int, ...] = (600, 86_400)) -> DataFrame:
+def join_next_below(rows: DataFrame, facts: DataFrame, key: str, time: str, value: str, widths: tuple[int, ...] = (600, 86_400)) -> DataFrame:
     """``rows`` with ``next_time`` and ``next_value``: the earliest fact of the same key that is later and smaller in ``value``, or null.
 
     Of several facts at that time, the smallest counts. Keys, times and values must not be null. Time is cut into steps of ``widths`` seconds, each a
     multiple of the one before, and the least value of every step is kept. A row first looks through the rest of its own short
     step, then through the later steps of its long one, then through all later long steps, and follows the first step that holds a
-    smaller value down to the fact. So it never meets all facts of its key, however many there are. ``by`` spreads the rows of a hot key.
+    smaller value down to the fact. So it never meets all facts of its key, however many there are.
     """
     sizes = [1, *[w * MICROS_PER_SECOND for w in widths]]
     nodes = facts.groupBy(F.col(key), F.unix_micros(time).alias("at")).agg(F.min(value).alias("least"))
@@ -33,7 +33,7 @@ def join_next_below(rows: DataFrame, facts: DataFrame, key: str, time: str, valu
 
     def look(found: DataFrame, level: int, step: Column, after: Column) -> DataFrame:
         """Follows the first smaller node of ``level`` in ``step``; rows whose step is null stay as they are."""
-        met = join_spread(found.withColumn("_step", step), trees[level], [key, "_step"], by, "left")
+        met = join_facts(found.withColumn("_step", step), trees[level], [key, "_step"], "left")
         first = F.get(F.filter("_nodes", lambda n: (n["at"] > after) & (n["least"] < F.col(value))), F.lit(0))
         return met.withColumn("_first", first).withColumns({
             "_level": F.when(F.col("_first").isNotNull(), F.lit(level)).otherwise(F.col("_level")),

@@ -62,7 +62,7 @@ def price_drops(events: DataFrame) -> DataFrame:
     last = F.max(F.struct("timestamp", (-F.col("price")).alias("less")))
     likes = likes.groupBy("user_id", "product_id").agg(last.alias("last")).select(
         "user_id", "product_id", F.col("last.timestamp").alias("timestamp"), (-F.col("last.less")).alias("price"))
-    return join_next_below(likes, offers, "product_id", "timestamp", "price", F.col("user_id")).where("next_time IS NOT NULL").select(
+    return join_next_below(likes, offers, "product_id", "timestamp", "price").where("next_time IS NOT NULL").select(
         "user_id", "product_id", F.col("timestamp").alias("liked_at"), F.col("price").alias("liked_price"),
         F.col("next_time").alias("drop_at"), F.col("next_value").alias("drop_price"))
 

@@ -108,3 +108,7 @@ def test_core_equals_a_plain_version(spark, tiny_dir, k):
         WHERE action_type IN ('VUES', 'AIME', 'ACHAT') AND user_id IS NOT NULL AND product_id IS NOT NULL""").fetchall()
     found = graph_analytics.interaction_core(spark, tiny_dir, k).collect()
     assert {(r["type"], r["id"]): r["partners"] for r in found} == plain_core(set(edges), k)
+
+
+def test_offers_are_not_repeated_to_find_price_drops(spark, tiny_dir):
+    assert "Generate" not in purchases.price_drop_alerts(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
