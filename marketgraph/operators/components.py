@@ -5,8 +5,8 @@ in MapReduce and Beyond" (SoCC 2014).  Each round is a few aggregations and
 joins over the edge list; the number of rounds grows with log(n), not with
 the graph's diameter, and no round emits more edges than it reads.  A vertex
 with a huge degree (a crawler account, the centre of a giant component) is
-combined map-side in the min aggregation, and its edges are spread over
-several join keys, for which the one minimum of each vertex is repeated.
+combined map-side in the min aggregation, and Spark splits its edges where
+they meet the one minimum of each vertex.
 
 Vertex labels are compared as strings (code-point order), so the label of a
 component is its smallest id.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.operators.spread import join_spread
+from marketgraph.operators.spread import join_facts
 from marketgraph.session import work_root
 
 
@@ -33,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     mins = sym.groupBy("u").agg(F.min("v").alias("mv")).select(
         "u", F.least(F.col("u"), F.col("mv")).alias("m"))
-    out = join_spread(sym, mins, ["u"], F.col("v")).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = join_facts(sym, mins, ["u"]).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _normalise(out)
 
 
@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and all its smaller neighbours to the smallest of them."""
     down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    out = (join_spread(down, mins, ["u"], F.col("v")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = (join_facts(down, mins, ["u"]).select(F.col("v").alias("a"), F.col("m").alias("b"))
            .unionByName(mins.select(F.col("u").alias("a"), F.col("m").alias("b"))))
     return _normalise(out)
 
