@@ -63,3 +63,8 @@ def test_is_no_worse_than_most_bought_on_the_log(spark, small_dir):
 
 def test_empty_log(spark):
     assert recommendations.recommend(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_candidates_are_neither_shuffled_nor_sorted_as_rows(spark, tiny_dir):
+    plan = recommendations.recommend(market_events(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate posexplode" in plan and not {"Exchange", "Sort"} & set(plan.split("Generate posexplode")[0].replace("[", " ").split())
