@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marketgraph.operators.arrivals import arrival_batches
@@ -34,6 +36,11 @@ def test_vertices_read_the_log_once(spark, small_dir):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_labels_of_an_id_are_sorted_once_by_its_hash(spark, small_dir):
+    plan = _plan(graph_queries.graph_vertices(spark, small_dir))
+    assert re.findall(r" Sort \[(\w+)#", plan) == ["id_hash"]
+
+
 @pytest.mark.parametrize("query", [
     activity.window_action_counts, graph_queries.graph_vertices, graph_queries.vertex_degrees,
     quality.id_type_collisions, quality.event_row_validation, sequences.user_sessions,
