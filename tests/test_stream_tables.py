@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import EVENT_FIELDS
 from marketgraph.session import work_dir
-from marketgraph.streaming.jobs import ActivityCounts, Application, LandedEvents, read_event_lines, run_to_completion
+from marketgraph.streaming.jobs import ActivityCounts, Application, GraphSnapshots, LandedEvents, read_event_lines, run_to_completion
 from marketgraph.streaming.tables import FoldedTable
 from tests.test_streaming import _event, _stage, _stream, no_idle_batches
 
@@ -46,6 +48,19 @@ def test_folded_table_reads_few_batches_and_survives_restarts_and_replays(spark)
     assert table.changes.ids(spark)[-1] == 10
 
 
+def test_graph_keeps_only_its_own_fields_in_memory(spark, monkeypatch):
+    event = {"timestamp": dt.datetime(2026, 3, 2), "user_id": "u", "user_city": "c", "product_id": "p", "product_cat": "k", "seller_id": "s", "action_type": "VUES"}
+    batch = spark.createDataFrame([event | {"price": 1.5, "source_file": "a.json"}])
+    job, kept = GraphSnapshots(work_dir(spark, "graph")), []
+    store = job.store(spark)
+    publish = store.publish
+    monkeypatch.setattr(store, "publish", lambda i, v, e, **more: kept.append(v._jdf.queryExecution().executedPlan().toString()) or publish(i, v, e, **more))
+    job(batch, 0)
+    assert [t.count() for t in store.load()] == [3, 2]
+    fields = re.search(r"InMemoryRelation \[([^]]*)\]", kept[0])[1]
+    assert {f.split("#")[0] for f in fields.split(", ")} == set(event)
+
+
 def test_bad_lines_are_listed_once_and_mistyped_fields_are_null(spark):
     root = work_dir(spark, "lines")
     landing = f"{root}/inbox"
