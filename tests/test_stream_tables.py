@@ -48,6 +48,16 @@ def test_folded_table_reads_few_batches_and_survives_restarts_and_replays(spark)
     assert table.changes.ids(spark)[-1] == 10
 
 
+def test_folded_table_sorts_its_rows_once(spark):
+    table = _table(spark, work_dir(spark, "folded"))
+    for batch in range(2):
+        table.write(_changed(spark, ("a", batch), (None, batch)), batch)
+    now = table.current(spark)
+    assert {tuple(r) for r in now.collect()} == {("a", 1, 1), (None, 1, 1)}
+    plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_graph_keeps_only_its_own_fields_in_memory(spark, monkeypatch):
     event = {"timestamp": dt.datetime(2026, 3, 2), "user_id": "u", "user_city": "c", "product_id": "p", "product_cat": "k", "seller_id": "s", "action_type": "VUES"}
     batch = spark.createDataFrame([event | {"price": 1.5, "source_file": "a.json"}])
