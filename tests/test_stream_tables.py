@@ -58,6 +58,18 @@ def test_folded_table_sorts_its_rows_once(spark):
     assert len(re.findall(r"\bSort \[", plan)) == 1
 
 
+def test_graph_query_does_not_pack_its_batches(spark, monkeypatch, no_idle_batches):
+    packed, key = [], "spark.sql.inMemoryColumnarStorage.compressed"
+    before = spark.conf.get(key)
+    call = GraphSnapshots.__call__
+    monkeypatch.setattr(GraphSnapshots, "__call__", lambda self, batch, i: packed.append(batch.sparkSession.conf.get(key)) or call(self, batch, i))
+    root, landing = _stage(spark, [[_event(0, "VUES")], [_event(1, "AIME", user="usr_2"), _event(2, "AIME", user="usr_3")]])
+    job = GraphSnapshots(f"{root}/graph")
+    run_to_completion(spark, job.start(_stream(spark, landing), f"{root}/checkpoint", NOW))
+    assert packed == ["false", "false"] and spark.conf.get(key) == before
+    assert {tuple(r) for r in job.sizes.read(spark).collect()} == {(3, 2, 0), (4, 3, 1)}
+
+
 def test_graph_keeps_only_its_own_fields_in_memory(spark, monkeypatch):
     event = {"timestamp": dt.datetime(2026, 3, 2), "user_id": "u", "user_city": "c", "product_id": "p", "product_cat": "k", "seller_id": "s", "action_type": "VUES"}
     batch = spark.createDataFrame([event | {"price": 1.5, "source_file": "a.json"}])
